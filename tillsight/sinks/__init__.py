@@ -1,0 +1,33 @@
+"""Writers for result tables and documents.
+
+Outputs go to folders under the cluster's shared checkpoint root (or a
+path the caller names).  Each write replaces its target folder as a whole,
+so re-running a job gives the same files rather than duplicates.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """Rows as JSON lines, nulls written as JSON null."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return path
+
+
+def write_documents(docs: DataFrame, path: str) -> str:
+    """The document store: one row per file name with its HTML body."""
+    return write_table(docs, path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
