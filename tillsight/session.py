@@ -53,3 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tillsight/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module) -> None:
+    """Pickle the Python functions of ``module`` by value, so executors run
+    them without needing this package installed on their Python path."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)

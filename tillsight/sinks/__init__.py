@@ -31,3 +31,58 @@ def write_documents(docs: DataFrame, path: str) -> str:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------- versioned tables
+#
+# A table "updated in place" is a folder of numbered versions
+# (``<table>/v=<n>``).  A version is committed once its ``_SUCCESS`` marker
+# exists; readers take the highest committed version.  Writing version n
+# again overwrites it, so a retried step gives the same table.
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v={version:08d}"
+
+
+def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    vs = [v for v in committed_versions(spark, table) if below is None or v < below]
+    return vs[-1] if vs else None
+
+
+def read_latest(spark: SparkSession, table: str, schema: str | None = None,
+                below: int | None = None) -> DataFrame | None:
+    v = latest_version(spark, table, below)
+    if v is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(table, v))
+
+
+def write_version(df: DataFrame, table: str, version: int,
+                  partition_by: list[str] | None = None) -> str:
+    return write_table(df, version_path(table, version), partition_by)
+
+
+def drop_version(spark: SparkSession, table: str, version: int) -> None:
+    """Remove one version; callers pass only versions they wrote themselves
+    in the same run, once a newer one is committed."""
+    fs, p = _fs(spark, version_path(table, version))
+    fs.delete(p, True)
