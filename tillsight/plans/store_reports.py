@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight import sinks
 from tillsight.functions import COUNT_DEC, percent_encode
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
 from tillsight.sources.purchases import current_lines, with_period
+from tillsight.session import work_dir
 from tillsight.sources.tables import Tables
 
 STORE = ("store_id",)
@@ -428,3 +430,79 @@ def news_search_terms(spark, data_dir, k: int = 5, fallback: str = "business mar
     return terms.select("store_id", "position", "term",
                         percent_encode(F.concat(F.col("term"), F.lit(" business market")))
                         .alias("query"))
+
+
+# ----------------------------------------------------- chart datasets
+
+def _points(df: DataFrame, chart_no: int, chart_type: str, series, label, label_idx, value) -> DataFrame:
+    return df.select("store_id", F.lit(chart_no).cast("int").alias("chart_no"),
+                     F.lit(chart_type).alias("chart_type"), series.cast("string").alias("series"),
+                     label.cast("string").alias("label"), label_idx.cast("int").alias("label_idx"),
+                     value.cast("double").alias("value"))
+
+
+def chart_datasets_from_cells(cells: DataFrame) -> DataFrame:
+    """The dashboard's ten datasets as long rows, from cells keyed by
+    store, category, payment mode and month."""
+    by = ["store_id"]
+    cat_cells = C.rollup(cells, ["store_id", "category", "period"])
+    cats = C.rollup(cells.where(F.col("category").isNotNull()), ["store_id", "category"])
+    cats = cats.select("store_id", "category", *C.measure_stats(cats, "amt"),
+                       F.row_number().over(Window.partitionBy("store_id").orderBy("category"))
+                       .alias("_ci"))
+    cat_idx = cats.select("store_id", "category", (F.col("_ci") - 1).alias("cat_idx"))
+    modes = C.rollup(cells.where(F.col("payment_mode").isNotNull()), ["store_id", "payment_mode"])
+    modes = modes.select("store_id", "payment_mode", *C.measure_stats(modes, "amt"),
+                         (F.row_number().over(Window.partitionBy("store_id").orderBy("payment_mode")) - 1)
+                         .alias("mode_idx"))
+    axis = C.period_axis(cat_cells, by)
+    line_amt = C.monthly_series(cat_cells, by, "amt", axis=axis)
+    line_qty = C.monthly_series(cat_cells, by, "qty", axis=axis)
+    mode_cells = C.rollup(cells, ["store_id", "payment_mode", "period"]).withColumnRenamed(
+        "payment_mode", "category")
+    mode_line = C.monthly_series(mode_cells, by, "amt", overall_when_no_category=False, axis=axis)
+    pairs = C.rollup(cells.where(F.col("category").isNotNull() & F.col("payment_mode").isNotNull()),
+                     ["store_id", "category", "payment_mode"])
+    cross = (cat_idx.join(modes.select("store_id", "payment_mode"), "store_id")
+             .join(pairs, ["store_id", "category", "payment_mode"], "left"))
+    score = M.metric_scorecard(cat_cells, by)
+    growth = C.growth_rates(C.monthly_series(cat_cells, by, overall_when_no_category=False, axis=axis), by)
+    parts = [
+        _points(cats, 0, "bar", F.lit("total_amount"), F.col("category"), F.col("_ci") - 1,
+                F.col("amt_value")),
+        _points(line_amt, 1, "line", F.col("category"), F.col("period"), F.col("period_idx"),
+                F.col("value")),
+        _points(cats, 2, "pie", F.lit("total_amount"), F.col("category"), F.col("_ci") - 1,
+                F.col("amt_value")),
+        _points(cross, 3, "bar", F.col("payment_mode"), F.col("category"), F.col("cat_idx"),
+                F.coalesce(F.col("amt_sum").cast("double"), F.lit(0.0))),
+        _points(line_qty, 4, "line", F.col("category"), F.col("period"), F.col("period_idx"),
+                F.col("value")),
+        _points(cats, 5, "bar", F.lit("total_amount"), F.col("category"), F.col("_ci") - 1,
+                F.col("amt_mean")),
+        _points(mode_line, 6, "bar", F.col("category"), F.col("period"), F.col("period_idx"),
+                F.col("value")),
+        _points(modes, 7, "doughnut", F.lit("total_amount"), F.col("payment_mode"),
+                F.col("mode_idx"), F.col("amt_value")),
+        _points(score, 8, "radar", F.col("category"), F.col("measure"), F.col("measure_idx"),
+                F.col("normalized")),
+        _points(growth, 9, "line", F.col("category"), F.col("step"), F.col("period_idx") - 1,
+                F.col("growth_pct")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def chart_datasets(spark, data_dir):
+    return chart_datasets_from_cells(store_cells(spark, data_dir, ("category", "payment_mode")))
+
+
+def decision_support(spark, data_dir, out_dir: str | None = None):
+    """All seven decision models per store in one job, as one scorecard
+    row per store and category, written to a table."""
+    cells = store_cells(spark, data_dir)
+    path = sinks.write_table(decision_support_from_cells(cells, STORE),
+                             out_dir or work_dir(spark, "decision_support"))
+    return spark.read.parquet(path)
