@@ -271,3 +271,98 @@ def manager_report_mailing(spark: SparkSession, data_dir: str, out_dir: str | No
     sinks.write_table(out, f"{base}/reports")
     return spark.read.parquet(f"{base}/reports")
 
+
+
+# ---------------------------------------------------------------- briefs
+
+def f2(c: str) -> F.Column:
+    return F.format_number(F.col(c), 2)
+
+
+def _joined(df: DataFrame, order: list, text: F.Column) -> DataFrame:
+    """One text block per run: rows ordered by ``order``, one per line.
+    Rows per run are bounded by the run's categories or months."""
+    return df.groupBy("run_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, text.alias("_t")))),
+                                 lambda x: x["_t"]), "\n").alias("text"))
+
+
+def analysis_brief(spark: SparkSession, data_dir: str, limit_prediction: int = 15,
+                   limit_scenario: int = 10) -> DataFrame:
+    """The ordered text sections of the prediction, scenario and strategy
+    briefs of every run, built from the run's data as of request time."""
+    t = Tables(spark, data_dir)
+    runs = t.analysis_runs
+    cells = run_cells(t.purchases, runs)
+    kpi = M.kpi_totals(cells, RUN)
+    axis = C.period_axis(cells, RUN)
+    overview = (C.rollup(cells, ["run_id"]).join(
+        axis.groupBy("run_id").agg(F.min("period").alias("p0"), F.max("period").alias("p1"),
+                                   F.count(F.lit(1)).alias("n_p")), "run_id", "left")
+        .join(M.concentration_hhi(cells, RUN).select("run_id", "n_categories"), "run_id", "left")
+        .select("run_id", F.format_string(
+            "Rows: %d | Categories: %d | Months: %d (%s to %s) | Primary measure: total_amount | "
+            "Primary category: category", F.col("n_lines"), F.coalesce("n_categories", F.lit(0)),
+            F.coalesce("n_p", F.lit(0)), F.coalesce("p0", F.lit("n/a")), F.coalesce("p1", F.lit("n/a")))
+            .alias("text")))
+    kpis = kpi.select("run_id", F.concat_ws(" | ", F.concat(F.col("label_1"), F.lit(": "), f2("total_1")),
+                                            F.concat(F.col("label_2"), F.lit(": "), f2("total_2")),
+                                            F.concat(F.col("label_ratio"), F.lit(": "), f2("ratio")))
+                      .alias("text"))
+    cats = C.category_cells(cells, RUN)
+    cat_stats = _joined(cats, ["category"], F.format_string(
+        "%s: sum %s, mean %s, std %s", F.col("category"), f2("amt_value"),
+        F.format_number(F.coalesce("amt_mean", F.lit(0.0)), 2), f2("amt_std")))
+    growth = C.growth_rates(C.monthly_series(cells, RUN, overall_when_no_category=False), RUN)
+    growth_txt = _joined(growth, ["category", "period_idx"], F.format_string(
+        "%s %s: %s%%", F.col("category"), F.col("step"), f2("growth_pct")))
+    seg = C.rollup(cells, ["run_id"])
+    seg = seg.select("run_id", *C.measure_stats(seg, "amt"), *C.measure_stats(seg, "qty"))
+    summary = seg.select("run_id", F.format_string(
+        "total_amount: mean %s, std %s | quantity: mean %s, std %s",
+        F.format_number(F.coalesce("amt_mean", F.lit(0.0)), 2), f2("amt_std"),
+        F.format_number(F.coalesce("qty_mean", F.lit(0.0)), 2), f2("qty_std")).alias("text"))
+    news = N.market_news(t.news_feeds, keep_position=True)
+    digest_p = N.news_digest(t.news_feeds, limit_prediction, news).select("run_id", F.col("digest").alias("text"))
+    digest_s = N.news_digest(t.news_feeds, limit_scenario, news).select("run_id", F.col("digest").alias("text"))
+    scenario = runs.select("run_id", F.coalesce("scenario", F.lit("")).alias("text"))
+    pareto = _joined(M.pareto_abc(cells, RUN), ["rank"], F.format_string(
+        "%d. %s: %s (%s%%, cumulative %s%%) tier %s", F.col("rank"), F.col("category"), f2("value"),
+        f2("pct"), f2("cumulative_pct"), F.col("tier")))
+    matrix = _joined(M.decision_matrix(cells, RUN), ["rank"], F.format_string(
+        "%d. %s: %s (%s)", F.col("rank"), F.col("category"), f2("weighted_total"), F.col("band")))
+    risk = _joined(M.risk_scores(cells, RUN, growth), ["category"], F.format_string(
+        "%s: %s %s", F.col("category"), f2("risk_score"), F.col("risk_level")))
+    hhi = M.concentration_hhi(cells, RUN).select("run_id", F.format_string(
+        "HHI %s: %s", f2("hhi"), F.col("band")).alias("text"))
+    comp = _joined(M.period_comparison(cells, RUN), ["category"], F.format_string(
+        "%s: %s -> %s (%s%%) %s", F.col("category"), f2("period_1"), f2("period_2"),
+        f2("change_pct"), F.col("momentum")))
+    fit = M.trend_fit(cells, RUN)
+    fc = _joined(M.trend_forecast(fit, RUN), ["step"], F.format_string(
+        "%s: %s (%s to %s)", F.col("period"), f2("value"), f2("lower"), f2("upper")))
+    trend = fit.select("run_id", F.concat(F.lit("Trend: "), F.col("trend"), F.lit(" | slope "),
+                                         F.format_number(F.coalesce("slope", F.lit(0.0)), 4))
+                       .alias("_trend")).join(fc, "run_id", "left").select(
+        "run_id", F.concat_ws("\n", "_trend", "text").alias("text"))
+    sens = _joined(M.sensitivity(cells, RUN), ["rank"], F.format_string(
+        "%d. %s: score %s, share %s%%, cv %s%%", F.col("rank"), F.col("category"), f2("score"),
+        f2("share_pct"), f2("cv")))
+    layout = [
+        ("prediction", [("overview", overview), ("kpis", kpis), ("category_stats", cat_stats),
+                        ("growth", growth_txt), ("numeric_summary", summary), ("news", digest_p)]),
+        ("scenario", [("category_stats", cat_stats), ("news", digest_s), ("scenario", scenario)]),
+        ("strategy", [("overview", overview), ("pareto", pareto), ("decision_matrix", matrix),
+                      ("risk", risk), ("concentration", hhi), ("period_comparison", comp),
+                      ("trend_forecast", trend), ("sensitivity", sens)]),
+    ]
+    parts = []
+    for brief, sections in layout:
+        for no, (name, df) in enumerate(sections, start=1):
+            parts.append(runs.select("run_id").join(df, "run_id", "left").select(
+                "run_id", F.lit(brief).alias("brief"), F.lit(no).alias("section_no"),
+                F.lit(name).alias("section"), F.coalesce("text", F.lit("")).alias("text")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
