@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 
 import datetime as dt
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,12 +26,15 @@ OUTPUT_COLUMNS = ["purchase_id", "status", "store_id", "item_id", "customer_id",
                   "payment_mode", "quantity", "total_amount", "period", "sold_at", "loaded_at"]
 
 
-@F.pandas_udf("string")
-def _nfc(values: pd.Series) -> pd.Series:
-    import unicodedata
+def _nfc_values(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
+def nfc(c) -> F.Column:
+    """Unicode NFC form of a string column (Arrow-batched pandas UDF)."""
+    return F.pandas_udf(_nfc_values, "string")(c)
+
+
 ship_by_value(sys.modules[__name__])
 
 
@@ -45,7 +49,7 @@ def normalized_categories(lines: DataFrame, col: str = "category") -> DataFrame:
     pick their clean value up with a join, so they stay in the JVM.
     """
     raw = lines.select(F.col(col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    return raw.select("_raw", _nfc(strip_space(F.col("_raw"))).alias("_clean"))
+    return raw.select("_raw", nfc(strip_space(F.col("_raw"))).alias("_clean"))
 
 
 def validate_lines(purchases: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
