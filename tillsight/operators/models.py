@@ -55,11 +55,13 @@ def top_bottom_category(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def category_values(cells: DataFrame, by: Sequence[str], dim: str = "category") -> DataFrame:
     """Exact Σm1 per segment and non-null value of ``dim`` with the segment
-    total over those values (decimals)."""
+    total over those values (decimals).  The total is a window over the
+    segment's values, so no second aggregate branch or join is needed."""
     vals = rollup(cells.where(F.col(dim).isNotNull()), [*by, dim]) \
         .select(*by, dim, F.coalesce(F.col("amt_sum"), F.lit(0)).alias("v"))
-    totals = vals.groupBy(*by).agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n_values"))
-    return vals.join(totals, _by(by)) if by else vals.crossJoin(totals)
+    seg = Window.partitionBy(*by)
+    return vals.select("*", F.sum("v").over(seg).alias("total"),
+                       F.count(F.lit(1)).over(seg).alias("n_values"))
 
 
 def category_shares(cells: DataFrame, by: Sequence[str], dim: str = "category") -> DataFrame:

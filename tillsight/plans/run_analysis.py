@@ -74,10 +74,14 @@ def epoch_of(t: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(same, F.lit(1))["cut_idx"], F.col("next_idx"))
 
 
-def run_cells(purchases: DataFrame, runs: DataFrame) -> DataFrame:
+def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Sales cells ``(run_id, category, period, moments)`` of every run, over
     the lines loaded by its request time (its store's, or all for a chain
-    run)."""
+    run).
+
+    The epoch deltas feed the store and chain branches; with ``checkpoint``
+    they are saved to the checkpoint folder once, so the fact table is read
+    and shuffled a single time."""
     versions = versions_with_validity(
         purchases, ["store_id", "category", "quantity", "total_amount", "sold_at"])
     events = versions.select(
@@ -87,7 +91,10 @@ def run_cells(purchases: DataFrame, runs: DataFrame) -> DataFrame:
             F.struct(F.col("valid_until").alias("t"), F.lit(-1).alias("sign")))).alias("e")
     ).where(F.col("e.t").isNotNull())
     cuts = run_cuts(runs)
-    span = events.agg(F.min(utc_date("e.t")).alias("lo"), F.max(utc_date("e.t")).alias("hi"))
+    # Every event time is some version's loaded_at, so the raw column bounds
+    # the calendar; this reads one column instead of the events.
+    span = purchases.agg(F.min(utc_date("loaded_at")).alias("lo"),
+                         F.max(utc_date("loaded_at")).alias("hi"))
     bounds = span.join(cuts.agg(F.max(utc_date("cut_at")).alias("last_cut")))
     cal = cut_calendar(cuts, F.col("lo"), F.greatest(F.col("hi"), F.col("last_cut")), bounds)
     dated = events.withColumn("day", utc_date("e.t")).join(F.broadcast(cal), "day")
@@ -97,6 +104,8 @@ def run_cells(purchases: DataFrame, runs: DataFrame) -> DataFrame:
                           sign.alias("sign"), epoch.alias("k")).where(F.col("k").isNotNull())
     deltas = staged.groupBy("store_id", "category", "period", "k").agg(
         *C.cell_moments(sign=F.col("sign")))
+    if checkpoint:
+        deltas = deltas.checkpoint()
 
     run_idx = runs.join(cuts, runs.requested_at == cuts.cut_at).select(
         "run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
@@ -140,18 +149,14 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = Tables(spark, data_dir)
     runs = t.analysis_runs
     base = out_dir or work_dir(spark, "full_analysis_run")
-    cells = run_cells(t.purchases, runs)
-    # The per-run cells feed several models: write them once, which also
-    # cuts the lineage back to the fact table.
-    sinks.write_table(cells, f"{base}/run_cells")
-    cells = spark.read.parquet(f"{base}/run_cells")
+    cells = sinks.materialize(run_cells(t.purchases, runs), f"{base}/run_cells")
     summary = run_summary_from_cells(cells, RUN)
     preds = run_predictions(t.model_replies)
     latest = R.latest_replies(t.model_replies, "prediction")
     alerts = R.supplier_alerts(R.parse_predictions(latest))
     n_alerts = alerts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_alerts"))
 
-    reports = manager_reports(spark, t, cells, title)
+    reports = sinks.materialize(manager_reports(spark, t, cells, title), f"{base}/report_content")
     report_docs = reports.select("run_id", "requested_at", "subject", "body")
     sinks.write_documents(D.latest_documents(report_docs, ["requested_at", "run_id"],
                                              ["subject", "body", "run_id"]),
@@ -244,7 +249,8 @@ def report_html(r: DataFrame) -> F.Column:
 
 def manager_report(spark: SparkSession, data_dir: str, title: str = "Sales Report") -> DataFrame:
     t = Tables(spark, data_dir)
-    cells = run_cells(t.purchases, t.analysis_runs)
+    cells = sinks.materialize(run_cells(t.purchases, t.analysis_runs),
+                              f"{work_dir(spark, 'manager_report')}/run_cells")
     rep = manager_reports(spark, t, cells, title)
     return rep.select("run_id", "subject", "outlook", "confidence", "summary", "total_1",
                       "total_2", "ratio", "products", "anomalies", "insights", "recommendations",
@@ -256,9 +262,9 @@ def manager_report_mailing(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write each run's manager report under its dated file name; the run
     with the latest request time wins a shared name."""
     t = Tables(spark, data_dir)
-    cells = run_cells(t.purchases, t.analysis_runs)
-    rep = manager_reports(spark, t, cells, title)
     base = out_dir or work_dir(spark, "manager_report_mailing")
+    cells = sinks.materialize(run_cells(t.purchases, t.analysis_runs), f"{base}/run_cells")
+    rep = sinks.materialize(manager_reports(spark, t, cells, title), f"{base}/report_content")
     docs = D.latest_documents(rep, ["requested_at", "run_id"], ["subject", "body", "run_id"])
     sinks.write_documents(docs, f"{base}/documents")
     out = rep.select(
@@ -293,7 +299,8 @@ def analysis_brief(spark: SparkSession, data_dir: str, limit_prediction: int = 1
     briefs of every run, built from the run's data as of request time."""
     t = Tables(spark, data_dir)
     runs = t.analysis_runs
-    cells = run_cells(t.purchases, runs)
+    cells = sinks.materialize(run_cells(t.purchases, runs),
+                              f"{work_dir(spark, 'analysis_brief')}/run_cells")
     kpi = M.kpi_totals(cells, RUN)
     axis = C.period_axis(cells, RUN)
     overview = (C.rollup(cells, ["run_id"]).join(

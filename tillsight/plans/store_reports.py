@@ -28,9 +28,13 @@ def store_lines(spark: SparkSession, data_dir: str, columns=LINE_COLUMNS) -> Dat
     return current_lines(Tables(spark, data_dir).purchases, columns)
 
 
-def store_cells(spark: SparkSession, data_dir: str, dims=("category",)) -> DataFrame:
+def store_cells(spark: SparkSession, data_dir: str, dims=("category",), reuse: bool = False) -> DataFrame:
+    """Per-store sales cells.  With ``reuse`` the cells are checkpointed to
+    the shared checkpoint folder, for jobs that feed them to several models:
+    the fact table is then deduplicated and aggregated once."""
     lines = store_lines(spark, data_dir, ["store_id", *dims, "quantity", "total_amount", "sold_at"])
-    return C.sales_cells(lines, STORE, dims)
+    cells = C.sales_cells(lines, STORE, dims)
+    return cells.checkpoint() if reuse else cells
 
 
 # ------------------------------------------------------------ profiles
@@ -254,7 +258,7 @@ def sensitivity(spark, data_dir):
 
 
 def risk_scores(spark, data_dir):
-    return M.risk_scores(store_cells(spark, data_dir), STORE)
+    return M.risk_scores(store_cells(spark, data_dir, reuse=True), STORE)
 
 
 def growth_rates(spark, data_dir):
@@ -271,7 +275,7 @@ def variance_anomalies(spark, data_dir):
 
 
 def anomaly_feed(spark, data_dir):
-    cells = store_cells(spark, data_dir)
+    cells = store_cells(spark, data_dir, reuse=True)
     growth = C.growth_rates(C.monthly_series(cells, STORE, overall_when_no_category=False), STORE)
     return M.anomaly_feed(M.growth_anomalies(growth, STORE),
                           M.variance_anomalies(cells, STORE), STORE)
@@ -294,7 +298,7 @@ def trend_forecast(spark, data_dir):
 
 
 def forecast_series(spark, data_dir):
-    return M.forecast_series(store_cells(spark, data_dir, ()), STORE)
+    return M.forecast_series(store_cells(spark, data_dir, (), reuse=True), STORE)
 
 
 def period_comparison(spark, data_dir):
@@ -328,7 +332,7 @@ def run_summary_from_cells(cells: DataFrame, by) -> DataFrame:
 
 
 def run_summary(spark, data_dir):
-    return run_summary_from_cells(store_cells(spark, data_dir), STORE)
+    return run_summary_from_cells(store_cells(spark, data_dir, reuse=True), STORE)
 
 
 def decision_support_from_cells(cells: DataFrame, by) -> DataFrame:
@@ -496,13 +500,13 @@ def chart_datasets_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def chart_datasets(spark, data_dir):
-    return chart_datasets_from_cells(store_cells(spark, data_dir, ("category", "payment_mode")))
+    return chart_datasets_from_cells(store_cells(spark, data_dir, ("category", "payment_mode"), reuse=True))
 
 
 def decision_support(spark, data_dir, out_dir: str | None = None):
     """All seven decision models per store in one job, as one scorecard
     row per store and category, written to a table."""
-    cells = store_cells(spark, data_dir)
+    cells = store_cells(spark, data_dir, reuse=True)
     path = sinks.write_table(decision_support_from_cells(cells, STORE),
                              out_dir or work_dir(spark, "decision_support"))
     return spark.read.parquet(path)

@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result that several outputs reuse and read it
+    back: each output then starts from the stored rows instead of
+    recomputing the lineage, and a lost executor does not send the job back
+    to the fact table."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------- versioned tables
 #
 # A table "updated in place" is a folder of numbered versions
