@@ -10,8 +10,9 @@ sales cells as of its request time from one pass over the line versions:
    if replaced, a *withdraw* event.
 2. The distinct request times of all runs cut time into epochs.  Each
    event is assigned the first epoch it is visible in, using a calendar
-   table (one row per day, broadcast; its size is bounded by the date span,
-   not by the data) that carries the day's cuts and the next later cut.
+   table (one row per hour of the span, so its size is bounded by the time
+   span, not by the data) that carries the hour's cuts and the next later
+   cut.
 3. Events are summed per (segment, category, month, epoch).  A run's cells
    are the running sums of those deltas up to its own epoch, taken with a
    window per (segment, category, month) whose rows are bounded by the
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import document_file_name, utc_date, utc_month
+from tillsight.functions import document_file_name, utc_month
 from tillsight.operators import cells as C
 from tillsight.operators import documents as D
 from tillsight.operators import models as M
@@ -45,33 +46,37 @@ CHAIN = -1
 MOMENTS = ["n_lines", "amt_n", "amt_sum", "amt_sq", "qty_n", "qty_sum", "qty_sq"]
 
 
-def run_cuts(runs: DataFrame) -> DataFrame:
-    """Distinct request times numbered in time order: ``(cut_at, cut_idx)``.
-
-    The numbering window runs over runs, a small dimension, not over lines.
-    """
-    cuts = runs.select(F.col("requested_at").alias("cut_at")).distinct()
-    return cuts.select("cut_at", (F.row_number().over(Window.orderBy("cut_at")) - 1).alias("cut_idx"))
+HOUR_US = 3_600_000_000
 
 
-def cut_calendar(cuts: DataFrame, first_day: F.Column, last_day: F.Column,
-                 bounds: DataFrame) -> DataFrame:
-    """One row per day of the span: the day's cuts (sorted by time) and the
-    index of the first cut on a later day.  Built from one bounds row, so
-    nothing is collected; its size is the number of days in the span."""
-    days = bounds.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
-    per_day = cuts.groupBy(utc_date("cut_at").alias("day")).agg(
-        F.array_sort(F.collect_list(F.struct("cut_at", "cut_idx"))).alias("same_day"),
-        F.min("cut_idx").alias("first_idx"))
-    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (days.join(per_day, "day", "left")
-            .select("day", "same_day", F.min("first_idx").over(later).alias("next_idx")))
+def cut_calendar(runs: DataFrame, purchases: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+    """Time buckets of the span with the request times that fall in them.
 
-
-def epoch_of(t: F.Column) -> F.Column:
-    """First cut index at or after ``t`` (from calendar columns)."""
-    same = F.filter(F.col("same_day"), lambda x: x["cut_at"] >= t)
-    return F.coalesce(F.try_element_at(same, F.lit(1))["cut_idx"], F.col("next_idx"))
+    One row per bucket (an hour by default) from the first load to the last
+    request: the bucket's cut times in order, and the first cut of any later
+    bucket.  Cuts are identified by their own time in microseconds, so no
+    global numbering is needed; the only global window runs over buckets,
+    whose number is fixed by the time span, not by the data.
+    """
+    cuts = runs.select(F.unix_micros("requested_at").alias("cut")).distinct()
+    bucket = F.floor(F.col("cut") / F.lit(bucket_us))
+    per_bucket = cuts.groupBy(bucket.alias("bucket")).agg(
+        F.array_sort(F.collect_list("cut")).alias("cuts"), F.min("cut").alias("first_cut"))
+    lo = purchases.agg(F.floor(F.min(F.unix_micros("loaded_at")) / F.lit(bucket_us)).alias("lo"),
+                       F.floor(F.max(F.unix_micros("loaded_at")) / F.lit(bucket_us)).alias("hi"))
+    span = lo.crossJoin(per_bucket.agg(F.max("bucket").alias("last")))
+    buckets = span.select(F.explode(F.sequence(
+        F.least(F.col("lo"), F.col("last")), F.greatest(F.col("hi"), F.col("last")))).alias("bucket"))
+    later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (buckets.join(per_bucket, "bucket", "left")
+            .select("bucket", "cuts", F.min("first_cut").over(later).alias("next_cut")))
+
+
+def epoch_of(t_us: F.Column) -> F.Column:
+    """The first cut at or after ``t_us``: in the event's own bucket if one
+    is late enough, else the first cut of a later bucket (null if none)."""
+    same = F.filter(F.col("cuts"), lambda c: c >= t_us)
+    return F.coalesce(F.try_element_at(same, F.lit(1)), F.col("next_cut"))
 
 
 def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) -> DataFrame:
@@ -90,15 +95,12 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
             F.struct(F.col("loaded_at").alias("t"), F.lit(1).alias("sign")),
             F.struct(F.col("valid_until").alias("t"), F.lit(-1).alias("sign")))).alias("e")
     ).where(F.col("e.t").isNotNull())
-    cuts = run_cuts(runs)
-    # Every event time is some version's loaded_at, so the raw column bounds
-    # the calendar; this reads one column instead of the events.
-    span = purchases.agg(F.min(utc_date("loaded_at")).alias("lo"),
-                         F.max(utc_date("loaded_at")).alias("hi"))
-    bounds = span.join(cuts.agg(F.max(utc_date("cut_at")).alias("last_cut")))
-    cal = cut_calendar(cuts, F.col("lo"), F.greatest(F.col("hi"), F.col("last_cut")), bounds)
-    dated = events.withColumn("day", utc_date("e.t")).join(F.broadcast(cal), "day")
-    epoch = epoch_of(F.col("e.t"))
+    cal = cut_calendar(runs, purchases)
+    t_us = F.unix_micros(F.col("e.t"))
+    # Adaptive execution broadcasts the calendar when its measured size is
+    # small and joins it by shuffle otherwise.
+    dated = events.withColumn("bucket", F.floor(t_us / F.lit(HOUR_US))).join(cal, "bucket")
+    epoch = epoch_of(t_us)
     sign = F.col("e.sign")
     staged = dated.select("store_id", "category", "period", "quantity", "total_amount",
                           sign.alias("sign"), epoch.alias("k")).where(F.col("k").isNotNull())
@@ -107,9 +109,8 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     if checkpoint:
         deltas = deltas.checkpoint()
 
-    run_idx = runs.join(cuts, runs.requested_at == cuts.cut_at).select(
-        "run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
-        F.col("cut_idx").alias("k"))
+    run_idx = runs.select("run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
+                          F.unix_micros("requested_at").alias("k"))
     store_d = deltas.withColumnRenamed("store_id", "seg")
     chain_d = deltas.groupBy(F.lit(CHAIN).alias("seg"), "category", "period", "k") \
         .agg(*[F.sum(m).alias(m) for m in MOMENTS])

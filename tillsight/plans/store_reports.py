@@ -16,6 +16,7 @@ from tillsight import sinks
 from tillsight.functions import COUNT_DEC, percent_encode
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
+from tillsight.operators.quantiles import exact_median
 from tillsight.sources.purchases import current_lines, with_period
 from tillsight.session import work_dir
 from tillsight.sources.tables import Tables
@@ -54,31 +55,29 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, exact median, sample std, min, max and sum per measure."""
+    """Count, mean, exact median, sample std, min, max and sum per measure.
+
+    Medians come from :func:`exact_median`, which never holds all distinct
+    values of a measure in one task."""
     lines = store_lines(spark, data_dir, ["quantity", "total_amount"])
-    amt = F.col("total_amount").try_cast("decimal(20,2)")
-    qty = F.col("quantity")
-    stats = lines.agg(
-        F.count(qty).alias("q_n"), F.sum(qty.cast(COUNT_DEC)).alias("q_sum"),
-        F.median(qty).alias("q_med"), F.stddev_samp(qty).alias("q_std"),
-        F.min(qty).alias("q_min"), F.max(qty).alias("q_max"),
-        F.count(amt).alias("a_n"), F.sum(amt).alias("a_sum"),
-        F.median("total_amount").alias("a_med"), F.stddev_samp("total_amount").alias("a_std"),
-        F.min("total_amount").alias("a_min"), F.max("total_amount").alias("a_max"))
-
-    def row(name, p):
-        n = F.col(f"{p}_n")
-        return F.struct(
-            F.lit(name).alias("measure"), n.alias("n"),
-            F.when(n > 0, F.col(f"{p}_sum").cast("double") / n).alias("mean"),
-            F.col(f"{p}_med").cast("double").alias("median"),
-            F.when(n == 0, F.lit(None)).when(n < 2, F.lit(0.0))
-            .otherwise(F.col(f"{p}_std")).cast("double").alias("std"),
-            F.col(f"{p}_min").cast("double").alias("min"),
-            F.col(f"{p}_max").cast("double").alias("max"),
-            F.col(f"{p}_sum").cast("double").alias("sum"))
-
-    return stats.select(F.inline(F.array(row("quantity", "q"), row("total_amount", "a"))))
+    long = lines.select(F.inline(F.array(
+        F.struct(F.lit("quantity").alias("measure"), F.col("quantity").cast("double").alias("v"),
+                 F.col("quantity").cast("decimal(20,2)").alias("dv")),
+        F.struct(F.lit("total_amount").alias("measure"), F.col("total_amount").alias("v"),
+                 F.col("total_amount").try_cast("decimal(20,2)").alias("dv")))))
+    stats = long.groupBy("measure").agg(
+        F.count("v").alias("n"), F.sum("dv").alias("_s"), F.stddev_samp("v").alias("_std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    measures = spark.createDataFrame([("quantity",), ("total_amount",)], "measure string")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return (measures.join(stats, "measure", "left").join(exact_median(long, ["measure"], "v"),
+                                                         "measure", "left")
+            .select("measure", n.cast("bigint").alias("n"),
+                    F.when(n > 0, F.col("_s").cast("double") / n).alias("mean"),
+                    "median",
+                    F.when(n == 0, F.lit(None)).when(n < 2, F.lit(0.0)).otherwise(F.col("_std"))
+                    .cast("double").alias("std"),
+                    "min", "max", F.col("_s").cast("double").alias("sum")))
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
