@@ -112,9 +112,42 @@ def month_abbreviation(month_no: str | Column) -> Column:
     return F.element_at(abbrevs, col(month_no))
 
 
+def fixed(x: str | Column, decimals: int = 1, plus: bool = False) -> Column:
+    """``x`` printed with ``decimals`` decimals, rounded the way C's printf
+    rounds: the exact binary value of the double, ties to even.
+
+    Java's formatter rounds the shortest decimal form half up instead, so
+    1681.25 would print as 1681.3 rather than 1681.2.  The exact value of
+    ``x * 10^decimals`` is recovered as ``p + err`` with Veltkamp's split
+    (the product by a small integer is then exact in two parts), which
+    decides ties and near-ties exactly.  ``plus`` adds a leading '+' to
+    values that are not negative."""
+    x = col(x)
+    scale = float(10 ** decimals)
+    p = x * F.lit(scale)
+    c = x * F.lit(134217729.0)
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    f = F.floor(p)
+    s = (p - f) - F.lit(0.5)
+    up = (F.when(s > 0, True).when(s < 0, False)
+          .when(err > 0, True).when(err < 0, False)
+          .otherwise(F.pmod(f, F.lit(2)) == 1))
+    n = F.when(up, f + 1).otherwise(f).cast("long")
+    mag = F.abs(n)
+    unit = F.lit(10 ** decimals)
+    body = F.concat((mag / unit).cast("long").cast("string"), F.lit("."),
+                    F.lpad(F.pmod(mag, unit).cast("string"), decimals, "0"))
+    # A value that rounds to zero keeps its sign ('-0.0'), negative zero too.
+    negative = (n < 0) | ((n == 0) & x.cast("string").startswith("-"))
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit("+" if plus else ""))
+    return F.when(x.isNotNull(), F.concat(sign, body))
+
+
 def fixed1(x: str | Column) -> Column:
-    """A number printed with one decimal."""
-    return F.format_string("%.1f", col(x))
+    """A number printed with one decimal (see :func:`fixed`)."""
+    return fixed(x, 1)
 
 
 def subject_slug(subject: str | Column) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import document_file_name, utc_month
+from tillsight.functions import document_file_name, fixed, utc_month
 from tillsight.operators import cells as C
 from tillsight.operators import documents as D
 from tillsight.operators import models as M
@@ -232,7 +232,7 @@ def report_html(r: DataFrame) -> F.Column:
     prod = F.array_join(F.transform("products", lambda p: F.concat(
         F.lit("<tr><td>"), F.coalesce(p["product"], F.lit("")), F.lit("</td><td>"),
         F.coalesce(p["trend"], F.lit("")), F.lit("</td><td>"),
-        F.format_string("%+.1f%%", F.coalesce(p["predicted_change_percent"], F.lit(0.0))),
+        F.concat(fixed(F.coalesce(p["predicted_change_percent"], F.lit(0.0)), 1, plus=True), F.lit("%")),
         F.lit("</td></tr>"))), "")
     return F.concat(
         F.lit("<html><head><style>body{font-family:Arial,sans-serif}</style></head><body><h1>"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import COUNT_DEC, percent_encode
+from tillsight.functions import COUNT_DEC, fixed, percent_encode
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
 from tillsight.operators.quantiles import exact_median
@@ -206,8 +206,7 @@ def histogram(spark: SparkSession, data_dir: str, max_bins: int = 15) -> DataFra
                       lower.alias("lower"), upper.alias("upper"))
     return (out.join(counts, ["measure", "bin"], "left")
             .select("measure", "bin", "lower", "upper",
-                    F.concat(F.format_string("%.1f", "lower"), F.lit("-"),
-                             F.format_string("%.1f", "upper")).alias("label"),
+                    F.concat(fixed("lower", 1), F.lit("-"), fixed("upper", 1)).alias("label"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
