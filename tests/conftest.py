@@ -32,18 +32,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch)
     yield session
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return f"{data_root()}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return f"{data_root()}/odd"
-
-
-@pytest.fixture(scope="session")
-def mid_dir():
-    return f"{data_root()}/sf0.01"

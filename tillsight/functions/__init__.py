@@ -33,15 +33,6 @@ def money(c: str | Column) -> Column:
     return col(c).try_cast(MONEY)
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a money column, exact, as a decimal (null when no values)."""
-    return F.sum(money(c))
-
-
-def as_double(c: str | Column) -> Column:
-    return col(c).cast("double")
-
-
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(col(ts))
@@ -85,12 +76,6 @@ def sample_std_from_moments(n: str | Column, s: str | Column, sq: str | Column)
     return F.when(n < 2, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
-def pop_std_from_moments(n: str | Column, s: str | Column, sq: str | Column) -> Column:
-    n, s, sq = col(n), col(s), col(sq)
-    var = F.try_divide((n * sq - s * s).cast("double"), (n * n).cast("double"))
-    return F.sqrt(F.greatest(var, F.lit(0.0)))
-
-
 def month_number(label: str | Column) -> Column:
     """Calendar month 1-12 named by an English month label, else null.
 
@@ -184,8 +169,3 @@ def _encode_byte(hexed: Column, i: Column) -> Column:
     safe = (((code >= 48) & (code <= 57)) | ((code >= 65) & (code <= 90))
             | ((code >= 97) & (code <= 122)) | F.array_contains(marks, code))
     return F.when(safe, F.chr(code)).otherwise(F.concat(F.lit("%"), pair))
-
-
-def latest_by(value: Column, *order: Column) -> Column:
-    """The ``value`` of the row with the greatest ``order`` key."""
-    return F.max_by(value, F.struct(*order))

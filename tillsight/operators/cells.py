@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import COUNT_DEC, MONEY_SQ, money, sample_std_from_moments, utc_month
 
-# Measure columns of a till line, in report order, with the prefix their
-# moments carry in the cells.
-MEASURES = (("total_amount", "amt"), ("quantity", "qty"))
-
-
 def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=None):
     """Aggregate expressions for the moments kept in the cells.
 

@@ -16,9 +16,6 @@ from tillsight.operators import replies as R
 from tillsight.plans.store_reports import STORE, store_cells
 from tillsight.sources.tables import Tables
 
-LABELS = ["increasing", "decreasing", "stable"]
-
-
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored product prediction of a store run against the store's
     month-over-month change in that category's sales after the report date."""

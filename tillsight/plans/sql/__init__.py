@@ -25,7 +25,3 @@ def names() -> list[str]:
 def load(name: str) -> str:
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
     return text.replace("-- current lines --", CURRENT_LINES)
-
-
-def all_sql() -> dict[str, str]:
-    return {n: load(n) for n in names()}

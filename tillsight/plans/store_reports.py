@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import COUNT_DEC, fixed, percent_encode
+from tillsight.functions import fixed, percent_encode
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
 from tillsight.operators.quantiles import exact_median

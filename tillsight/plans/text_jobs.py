@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import document_file_name
 from tillsight.operators import documents as D
 from tillsight.operators import news as N
 from tillsight.operators import replies as R
@@ -181,7 +180,3 @@ def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stores = Tables(spark, data_dir).stores
     sinks.write_json_lines(stores, out_dir or work_dir(spark, "json_export"))
     return D.json_records(stores, "store_id")
-
-
-def subject_file_names(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("file_name", document_file_name(F.col("subject")))
