@@ -12,15 +12,25 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_columns(text: str) -> set[str]:
+    """Column names listed by the plan's Parquet scans."""
+    cols = set()
+    for line in text.split("\n"):
+        if "FileScan parquet [" in line:
+            inner = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+            cols |= {c.split("#")[0] for c in inner.split(",")}
+    return cols
+
+
 @pytest.mark.parametrize("job", [store_reports.pareto_abc, store_reports.category_stats,
                                  store_reports.growth_rates, store_reports.trend_fit,
                                  store_reports.sensitivity, inventory_plans.item_daily_demand])
 def test_no_python_and_pruned_scan(spark, job):
     text = plan_text(job(spark, f"{data_root()}/sf0.001"))
-    assert "FileScan parquet" in text and "sold_at" in text
+    cols = scanned_columns(text)
+    assert "purchase_id" in cols and "loaded_at" in cols
+    assert not cols & {"note", "customer_id", "month"}
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
-    assert "note:" not in text and "customer_id:" not in text
-    assert "month:" not in text
 
 
 def test_dedupe_keeps_one_row_per_key_before_the_shuffle(spark):
