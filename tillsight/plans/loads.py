@@ -13,7 +13,7 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import sinks
@@ -103,10 +103,12 @@ def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     the same batch again changes nothing.
     """
     cols = [c for c in batch.columns]
-    newest = Window.partitionBy("purchase_id").orderBy(F.col("loaded_at").desc())
-    seen = F.collect_set("loaded_at").over(Window.partitionBy("purchase_id"))
-    b = (batch.withColumn("_r", F.row_number().over(newest)).withColumn("seen_loaded_at", seen)
-         .where("_r = 1").drop("_r"))
+    # An aggregate rather than a window, so copies of one purchase are
+    # combined on the map side before the shuffle.
+    b = batch.groupBy("purchase_id").agg(
+        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
+        F.collect_set("loaded_at").alias("seen_loaded_at"))
+    b = b.select(*[F.col("_row")[c].alias(c) for c in cols], "seen_loaded_at")
     if target is None:
         return b.select(*cols, "seen_loaded_at")
     t = target.alias("t")

@@ -48,9 +48,9 @@ def versions_with_validity(purchases: DataFrame, columns: Sequence[str]) -> Data
     time ``t`` when ``loaded_at <= t < valid_until``.
     """
     cols = [KEY, VERSION] + [c for c in columns if c not in (KEY, VERSION)]
+    # Copies share (purchase_id, loaded_at) and are identical; dropping them
+    # is an aggregate with a map-side phase, so a purchase delivered many
+    # times is collapsed before the shuffle.
+    distinct_versions = purchases.select(*cols).dropDuplicates([KEY, VERSION])
     by_key = Window.partitionBy(KEY).orderBy(VERSION)
-    distinct_versions = (purchases.select(*cols)
-                         .withColumn("_prev", F.lag(VERSION).over(by_key))
-                         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(VERSION)))
-                         .drop("_prev"))
     return distinct_versions.withColumn("valid_until", F.lead(VERSION).over(by_key))

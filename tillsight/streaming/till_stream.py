@@ -46,9 +46,19 @@ TOTALS_SCHEMA = ("store_id bigint, category string, period string, lines bigint,
 
 
 def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Change rows for one purchase: withdraw the old version, add the new."""
-    rows = pd.concat(list(batches))
-    newest = rows.sort_values("loaded_us").iloc[-1]
+    """Change rows for one purchase: withdraw the old version, add the new.
+
+    Only the newest row seen so far is kept while the purchase's rows are
+    read batch by batch, so a purchase delivered very many times costs
+    memory for one Arrow batch, not for all its copies."""
+    newest = None
+    for pdf in batches:
+        if len(pdf):
+            cand = pdf.loc[pdf["loaded_us"].idxmax()]
+            if newest is None or int(cand["loaded_us"]) > int(newest["loaded_us"]):
+                newest = cand
+    if newest is None:
+        return
     old = state.get if state.exists else None
     if old is not None and int(newest["loaded_us"]) <= int(old[0]):
         return
