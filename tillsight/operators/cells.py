@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import COUNT_DEC, MONEY_SQ, money, sample_std_from_moments, utc_month
 
-def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=None):
+def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=None,
+                 amount_type: str | None = None):
     """Aggregate expressions for the moments kept in the cells.
 
     With ``sign`` (a +1/-1 column) the rows are added or withdrawn, which is
-    how change events roll up into the same moments.
+    how change events roll up into the same moments.  Amounts are summed as
+    ``amount_type`` (default: money in cents).
     """
     s = sign if sign is not None else F.lit(1)
-    amt = money(amount)
+    amt = money(amount) if amount_type is None else F.col(amount).try_cast(amount_type)
     qty = F.col(quantity).cast(COUNT_DEC)
 
     def present(c):
@@ -45,15 +47,17 @@ def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=
 
 
 def sales_cells(lines: DataFrame, by: Sequence[str] = ("store_id",),
-                dims: Sequence[str] = ("category",)) -> DataFrame:
+                dims: Sequence[str] = ("category",), period=None,
+                amount_type: str | None = None) -> DataFrame:
     """Roll current lines up to ``(by, dims, period)`` cells.
 
-    ``period`` is the UTC month of ``sold_at`` ('yyyy-MM'); lines without a
-    sale time keep a null period so that they still count in category and
-    segment totals.  Null category values form their own cell.
+    ``period`` defaults to the UTC month of ``sold_at`` ('yyyy-MM'); lines
+    without a sale time keep a null period so that they still count in
+    category and segment totals.  Null category values form their own cell.
+    Period keys must sort in time order.
     """
-    keyed = lines.withColumn("period", utc_month("sold_at"))
-    return keyed.groupBy(*by, *dims, "period").agg(*cell_moments())
+    keyed = lines.withColumn("period", utc_month("sold_at") if period is None else period)
+    return keyed.groupBy(*by, *dims, "period").agg(*cell_moments(amount_type=amount_type))
 
 
 def measure_stats(df: DataFrame, prefix: str) -> list:
