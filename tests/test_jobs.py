@@ -184,3 +184,23 @@ def test_trend_classifier_beats_majority(spark):
     majority = out.actual.value_counts(normalize=True).max()
     assert acc >= majority - 0.01
     assert set(out.period) and min(out.period) >= "2025-07"
+
+
+def test_upsert_moves_a_corrected_line_between_months(spark, tmp_path):
+    # Made-up lines: purchase 1 is corrected into another sale month, which
+    # leaves its first month empty; purchase 2 is delivered twice as a copy.
+    rows = [(1, 10, 1, 5.0, "2024-01-05 10:00:00", "2024-01-05 12:00:00"),
+            (2, 10, 2, 7.0, "2024-02-01 10:00:00", "2024-02-01 12:00:00"),
+            (2, 10, 2, 7.0, "2024-02-01 10:00:00", "2024-02-01 12:00:00"),
+            (1, 10, 3, 9.0, "2024-02-03 10:00:00", "2024-03-10 12:00:00")]
+    df = (spark.createDataFrame(rows, "purchase_id long, store_id long, quantity long, "
+                                      "total_amount double, sold_at string, loaded_at string")
+          .withColumn("sold_at", F.to_timestamp("sold_at"))
+          .withColumn("loaded_at", F.to_timestamp("loaded_at")))
+    for c, t in [("customer_id", "string"), ("item_id", "bigint"), ("category", "string"),
+                 ("payment_mode", "string"), ("month", "string"), ("note", "string")]:
+        df = df.withColumn(c, F.lit(None).cast(t))
+    table = str(tmp_path / "moves")
+    out = loads.upsert_batches(spark, df, table, days_per_commit=1)
+    got = {r.purchase_id: (r.quantity, len(r.seen_loaded_at)) for r in out.collect()}
+    assert got == {1: (3, 2), 2: (2, 1)}

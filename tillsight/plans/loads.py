@@ -92,70 +92,109 @@ def purchases_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None
 # ------------------------------------------------------------- upserts
 
 TARGET_SCHEMA = SCHEMAS["purchases"] + ", seen_loaded_at array<timestamp>"
+PARTITION = "sold_period"
+NO_PERIOD = "none"
 
 
-def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of till lines into the current-lines target.
-
-    Within the batch the newest version per purchase counts; it replaces
-    the target row when its ``loaded_at`` is not older, or is inserted.
-    The set of ``loaded_at`` values seen per purchase is kept, so merging
-    the same batch again changes nothing.
-    """
-    cols = [c for c in batch.columns]
-    # An aggregate rather than a window, so copies of one purchase are
-    # combined on the map side before the shuffle.
+def newest_in_batch(batch: DataFrame) -> DataFrame:
+    """Per purchase in a batch: its newest row and the set of ``loaded_at``
+    values seen.  An aggregate rather than a window, so copies of one
+    purchase are combined on the map side before the shuffle."""
+    cols = list(batch.columns)
     b = batch.groupBy("purchase_id").agg(
         F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
         F.collect_set("loaded_at").alias("seen_loaded_at"))
-    b = b.select(*[F.col("_row")[c].alias(c) for c in cols], "seen_loaded_at")
+    return b.select(*[F.col("_row")[c].alias(c) for c in cols], "seen_loaded_at")
+
+
+def merge_prepared(target: DataFrame | None, b: DataFrame) -> DataFrame:
+    """Merge a prepared batch (see :func:`newest_in_batch`) into target rows.
+
+    A batch row replaces the target row with the same ``purchase_id`` when
+    its ``loaded_at`` is not older, or is inserted; the sets of ``loaded_at``
+    values are united, so merging the same batch again changes nothing."""
+    cols = [c for c in b.columns if c != "seen_loaded_at"]
     if target is None:
-        return b.select(*cols, "seen_loaded_at")
-    t = target.alias("t")
-    bb = b.alias("b")
+        return b
+    t, bb = target.alias("t"), b.alias("b")
     j = t.join(bb, F.col("t.purchase_id") == F.col("b.purchase_id"), "full_outer")
     take_b = F.col("t.purchase_id").isNull() | (
         F.col("b.purchase_id").isNotNull() & (F.col("b.loaded_at") >= F.col("t.loaded_at")))
     picked = [F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
-    merged_seen = F.array_sort(F.array_union(
-        F.coalesce(F.col("t.seen_loaded_at"), F.array().cast("array<timestamp>")),
-        F.coalesce(F.col("b.seen_loaded_at"), F.array().cast("array<timestamp>"))))
+    empty = F.array().cast("array<timestamp>")
+    merged_seen = F.array_sort(F.array_union(F.coalesce(F.col("t.seen_loaded_at"), empty),
+                                             F.coalesce(F.col("b.seen_loaded_at"), empty)))
     return j.select(*picked, merged_seen.alias("seen_loaded_at"))
 
 
+def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge one raw batch of till lines into target rows."""
+    return merge_prepared(target, newest_in_batch(batch))
+
+
+def _with_partition(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, F.coalesce(utc_month("sold_at"), F.lit(NO_PERIOD)))
+
+
+def _periods(df: DataFrame) -> set[str]:
+    """The distinct sale months of a frame: a calendar-sized list."""
+    return {r[0] for r in df.select(PARTITION).distinct().collect()}
+
+
+def merge_into_table(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Merge one batch into the current-lines table at ``table`` in place.
+
+    The table is partitioned by sale month.  Only the months the batch
+    touches (its own lines' months, plus the months where earlier versions
+    of its purchases sit) are read, merged and overwritten; the rest of the
+    table is scanned for two columns only.  A retried merge gives the same
+    table, since merging a batch twice changes nothing.
+    """
+    b = _with_partition(newest_in_batch(batch)).checkpoint()
+    if not sinks.table_exists(spark, table):
+        b.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
+        return
+    target = spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").parquet(table)
+    earlier = (target.select("purchase_id", PARTITION)
+               .join(b.select("purchase_id"), "purchase_id", "left_semi"))
+    touched = _periods(b) | _periods(earlier)
+    part = target.where(F.col(PARTITION).isin(*sorted(touched))).drop(PARTITION)
+    merged = _with_partition(merge_prepared(part, b.drop(PARTITION))).checkpoint()
+    if touched - _periods(merged):
+        # A correction moved every line of some month elsewhere: rewrite the
+        # whole table so that month's old rows go (rare; needs moved lines).
+        full = _with_partition(merge_prepared(target.drop(PARTITION), b.drop(PARTITION))).checkpoint()
+        full.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
+        return
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(table))
+
+
 def upsert_batches(spark: SparkSession, purchases: DataFrame, table: str,
-                   days_per_commit: int = 92) -> DataFrame:
+                   days_per_commit: int = 183) -> DataFrame:
     """Apply the day batches of ``purchases`` (by UTC day of ``loaded_at``)
-    in day order to the target table at ``table``.
+    in day order to the current-lines table at ``table``.
 
     Consecutive day batches are merged and committed together,
     ``days_per_commit`` days at a time; since the merge rule keeps the
-    newest version, the result is the same for any grouping.  Each commit
-    writes a new version of the target, which also cuts the lineage.
+    newest version, the result is the same for any grouping.
     """
     keyed = purchases.withColumn("_day", utc_date("loaded_at"))
-    bounds = keyed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
+    # The load days present: a calendar-sized list, so it is read to plan
+    # the commits and skip days without lines.
+    days = sorted(r[0] for r in keyed.select("_day").distinct().collect())
+    while days:
+        end = days[0] + dt.timedelta(days=days_per_commit - 1)
+        batch = keyed.where((F.col("_day") >= F.lit(days[0])) & (F.col("_day") <= F.lit(end)))
+        merge_into_table(spark, table, batch.drop("_day"))
+        days = [d for d in days if d > end]
+    if not sinks.table_exists(spark, table):
         return spark.createDataFrame([], TARGET_SCHEMA)
-    start: dt.date = bounds["lo"]
-    version = sinks.latest_version(spark, table) or 0
-    written: list[int] = []
-    while start <= bounds["hi"]:
-        end = start + dt.timedelta(days=days_per_commit - 1)
-        batch = keyed.where((F.col("_day") >= F.lit(start)) & (F.col("_day") <= F.lit(end))).drop("_day")
-        target = sinks.read_latest(spark, table, TARGET_SCHEMA)
-        merged = merge_batch(target, batch)
-        version += 1
-        sinks.write_version(merged, table, version)
-        for old in written:
-            sinks.drop_version(spark, table, old)
-        written = [version]
-        start = end + dt.timedelta(days=1)
-    return sinks.read_latest(spark, table, TARGET_SCHEMA)
+    return spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").parquet(table).drop(PARTITION)
 
 
 def purchases_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     days_per_commit: int = 92) -> DataFrame:
+                     days_per_commit: int = 183) -> DataFrame:
     """Current-lines table built by merging daily batches; ``versions``
     counts the distinct deliveries seen per purchase."""
     purchases = Tables(spark, data_dir).purchases

@@ -55,6 +55,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     fs, root = _fs(spark, table)
     if not fs.exists(root):
