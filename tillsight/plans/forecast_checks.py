@@ -14,6 +14,7 @@ from tillsight.functions import next_month_key
 from tillsight.operators import cells as C
 from tillsight.operators import replies as R
 from tillsight.plans.store_reports import STORE, store_cells
+from tillsight.session import checkpointed
 from tillsight.sources.tables import Tables
 
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def category_trend_classifier(spark: SparkSession, data_dir: str, split: str = "
     earlier months.  A held-out slice of the training months compares the
     forest with always calling the most frequent label; the better of the
     two is used for the test months."""
-    ex = trend_examples(store_cells(spark, data_dir)).cache()
+    ex = checkpointed(trend_examples(store_cells(spark, data_dir)))
     train = ex.where(F.col("period") < split)
     test = ex.where(F.col("period") >= split)
     months = [r[0] for r in train.select("period").distinct().orderBy("period").collect()]

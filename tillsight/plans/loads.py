@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight import sinks
 from tillsight.functions import utc_date, utc_month
-from tillsight.session import ship_by_value, work_dir
+from tillsight.session import checkpointed, ship_by_value, work_dir
 from tillsight.sources.purchases import current_lines
 from tillsight.sources.tables import SCHEMAS, Tables
 
@@ -150,7 +150,7 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame) -> None:
     table is scanned for two columns only.  A retried merge gives the same
     table, since merging a batch twice changes nothing.
     """
-    b = _with_partition(newest_in_batch(batch)).checkpoint()
+    b = checkpointed(_with_partition(newest_in_batch(batch)))
     if not sinks.table_exists(spark, table):
         b.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
         return
@@ -159,11 +159,12 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame) -> None:
                .join(b.select("purchase_id"), "purchase_id", "left_semi"))
     touched = _periods(b) | _periods(earlier)
     part = target.where(F.col(PARTITION).isin(*sorted(touched))).drop(PARTITION)
-    merged = _with_partition(merge_prepared(part, b.drop(PARTITION))).checkpoint()
+    merged = checkpointed(_with_partition(merge_prepared(part, b.drop(PARTITION))))
     if touched - _periods(merged):
         # A correction moved every line of some month elsewhere: rewrite the
         # whole table so that month's old rows go (rare; needs moved lines).
-        full = _with_partition(merge_prepared(target.drop(PARTITION), b.drop(PARTITION))).checkpoint()
+        full = checkpointed(_with_partition(merge_prepared(target.drop(PARTITION),
+                                                             b.drop(PARTITION))))
         full.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
         return
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

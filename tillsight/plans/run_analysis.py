@@ -37,7 +37,7 @@ from tillsight.operators import news as N
 from tillsight.operators import replies as R
 from tillsight.plans.store_reports import run_summary_from_cells
 from tillsight.plans.text_jobs import alert_html, run_predictions
-from tillsight.session import work_dir
+from tillsight.session import checkpointed, work_dir
 from tillsight.sources.purchases import versions_with_validity
 from tillsight.sources.tables import Tables
 
@@ -107,7 +107,7 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     deltas = staged.groupBy("store_id", "category", "period", "k").agg(
         *C.cell_moments(sign=F.col("sign")))
     if checkpoint:
-        deltas = deltas.checkpoint()
+        deltas = checkpointed(deltas)
 
     run_idx = runs.select("run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
                           F.unix_micros("requested_at").alias("k"))

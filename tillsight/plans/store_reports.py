@@ -18,7 +18,7 @@ from tillsight.operators import cells as C
 from tillsight.operators import models as M
 from tillsight.operators.quantiles import exact_median
 from tillsight.sources.purchases import current_lines, with_period
-from tillsight.session import work_dir
+from tillsight.session import checkpointed, work_dir
 from tillsight.sources.tables import Tables
 
 STORE = ("store_id",)
@@ -35,7 +35,7 @@ def store_cells(spark: SparkSession, data_dir: str, dims=("category",), reuse: b
     the fact table is then deduplicated and aggregated once."""
     lines = store_lines(spark, data_dir, ["store_id", *dims, "quantity", "total_amount", "sold_at"])
     cells = C.sales_cells(lines, STORE, dims)
-    return cells.checkpoint() if reuse else cells
+    return checkpointed(cells) if reuse else cells
 
 
 # ------------------------------------------------------------ profiles

@@ -60,3 +60,11 @@ def ship_by_value(module) -> None:
     them without needing this package installed on their Python path."""
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set on the
+    context from ``spark.checkpoint.dir`` first if needed): the rows are
+    saved reliably and the lineage is cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
