@@ -112,7 +112,10 @@ def monthly_series(cells: DataFrame, by: Sequence[str], prefix: str = "amt",
     axis = axis if axis is not None else period_axis(cells, by)
     sums = rollup(cells.where(F.col("period").isNotNull()), [*by, "category", "period"]) \
         .select(*by, "category", "period", F.col(f"{prefix}_sum").alias("_v"))
-    cats = cells.where(F.col("category").isNotNull()).select(*by, "category").distinct()
+    # Categories of lines with a sale time: lines without one are not on
+    # any month, so they do not make a series.
+    cats = (cells.where(F.col("category").isNotNull() & F.col("period").isNotNull())
+            .select(*by, "category").distinct())
     grid = cats.join(axis.select(*by, "period", "period_idx"), list(by))
     series = (grid.join(sums, [*by, "category", "period"], "left")
               .select(*by, "category", "period", "period_idx",

@@ -221,9 +221,9 @@ def period_comparison(cells: DataFrame, by: Sequence[str], overall: bool = False
               .agg(F.sum(F.when(F.col("period_idx") < mid, F.col("amt_sum"))).alias("_h1"),
                    F.sum(F.when(F.col("period_idx") >= mid, F.col("amt_sum"))).alias("_h2")))
     if not overall:
-        cats = (cells.where(F.col("category").isNotNull()).select(*by, "category").distinct()
-                .join(axis.select(*by).distinct(), _by(by)) if by else
-                cells.where(F.col("category").isNotNull()).select("category").distinct())
+        dated = cells.where(F.col("category").isNotNull() & F.col("period").isNotNull())
+        cats = (dated.select(*by, "category").distinct().join(axis.select(*by).distinct(), _by(by))
+                if by else dated.select("category").distinct())
         halves = cats.join(halves, [*by, "category"], "left")
     p1 = F.coalesce(F.col("_h1").cast("double"), F.lit(0.0))
     p2 = F.coalesce(F.col("_h2").cast("double"), F.lit(0.0))

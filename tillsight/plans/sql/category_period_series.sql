@@ -3,7 +3,7 @@
 , ax AS (
   SELECT store_id, period, CAST(row_number() OVER (PARTITION BY store_id ORDER BY period) - 1 AS INTEGER) AS period_idx
   FROM (SELECT DISTINCT store_id, period FROM lines)
-), cats AS (SELECT DISTINCT store_id, category FROM cur WHERE category IS NOT NULL)
+), cats AS (SELECT DISTINCT store_id, category FROM lines WHERE category IS NOT NULL)
 , sums AS (SELECT store_id, category, period, SUM(CAST(total_amount AS DECIMAL(20,2))) AS v FROM lines GROUP BY 1, 2, 3)
 , bare AS (SELECT DISTINCT store_id FROM lines WHERE store_id NOT IN (SELECT store_id FROM cats))
 SELECT c.store_id, c.category, a.period, a.period_idx, COALESCE(CAST(s.v AS DOUBLE), 0) AS value

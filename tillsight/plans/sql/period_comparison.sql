@@ -6,7 +6,7 @@
 , lab AS (SELECT store_id, MIN(period) AS p0, MAX(CASE WHEN i < n // 2 THEN period END) AS p1,
                  MIN(CASE WHEN i >= n // 2 THEN period END) AS p2, MAX(period) AS p3
           FROM ax WHERE n >= 2 GROUP BY 1)
-, cats AS (SELECT DISTINCT store_id, category FROM cur WHERE category IS NOT NULL)
+, cats AS (SELECT DISTINCT store_id, category FROM lines WHERE category IS NOT NULL)
 , h AS (SELECT l.store_id, l.category,
                SUM(CASE WHEN a.i < a.n // 2 THEN CAST(l.total_amount AS DECIMAL(20,2)) END) AS h1,
                SUM(CASE WHEN a.i >= a.n // 2 THEN CAST(l.total_amount AS DECIMAL(20,2)) END) AS h2
