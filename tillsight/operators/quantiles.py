@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 
 def exact_median(long: DataFrame, by: Sequence[str], value: str, buckets: int = 64,
-                 accuracy: int = 10000) -> DataFrame:
+                 accuracy: int = 1000) -> DataFrame:
     """Exact median of ``value`` per ``by`` group (mean of the two middle
     values when the count is even); groups without values are absent."""
     by = list(by)
     present = long.where(F.col(value).isNotNull())
     pairs = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = present.groupBy(*by).agg(
-        F.percentile_approx(value, probs, accuracy).alias("bounds"), F.count(F.lit(1)).alias("n"))
+    # Bounds are quantiles of the distinct values, so each bucket holds a
+    # similar number of pairs to sort, however the rows are spread.
+    bounds = pairs.groupBy(*by).agg(
+        F.percentile_approx(value, probs, accuracy).alias("bounds"), F.sum("c").alias("n"))
     keyed = (pairs.join(bounds, by) if by else pairs.crossJoin(bounds)).select(
         *by, value, "c", "n",
         F.size(F.filter("bounds", lambda b: b < F.col(value))).alias("bucket"))
