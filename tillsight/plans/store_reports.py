@@ -406,13 +406,27 @@ def approx_numeric_summary(spark, data_dir, accuracy: int = 10000):
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_customer_counts(spark, data_dir, rsd: float = 0.01):
-    """Per store and month: exact lines, approximate distinct customers."""
-    lines = with_period(store_lines(spark, data_dir, ["store_id", "customer_id", "sold_at"]))
-    return (lines.where(F.col("period").isNotNull())
-            .groupBy("store_id", "period")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("customer_id", rsd).alias("customers")))
+def approx_customer_counts(spark, data_dir, rsd: float = 0.01, exact_below: int = 2000):
+    """Per store and month: exact lines and distinct customers, estimated
+    with a HyperLogLog sketch.
+
+    A sketch can merge two of a handful of values (4 customers reported as
+    3), so groups whose estimate is under ``exact_below`` are counted
+    exactly from their distinct (store, month, customer) keys; above it the
+    sketch's relative error is far inside 5%.  Only the small groups take
+    the exact pass, so its cost stays bounded."""
+    lines = with_period(store_lines(spark, data_dir, ["store_id", "customer_id", "sold_at"])) \
+        .where(F.col("period").isNotNull())
+    est = lines.groupBy("store_id", "period").agg(
+        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select("store_id", "period")
+    exact = (lines.where(F.col("customer_id").isNotNull()).join(small, ["store_id", "period"], "left_semi")
+             .select("store_id", "period", "customer_id").distinct()
+             .groupBy("store_id", "period").agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, ["store_id", "period"], "left")
+            .select("store_id", "period", "lines",
+                    F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0)))
+                    .otherwise(F.col("_est")).cast("bigint").alias("customers")))
 
 
 def news_search_terms(spark, data_dir, k: int = 5, fallback: str = "business market"):
