@@ -14,14 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import checkpointed
+
+
+def value_counts(long: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``(by, value, c)``: each distinct non-null value with its count,
+    saved to the checkpoint folder (it is read several times)."""
+    present = long.where(F.col(value).isNotNull())
+    return checkpointed(present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c")))
+
 
 def exact_median(long: DataFrame, by: Sequence[str], value: str, buckets: int = 64,
-                 accuracy: int = 1000) -> DataFrame:
+                 accuracy: int = 1000, counted: bool = False) -> DataFrame:
     """Exact median of ``value`` per ``by`` group (mean of the two middle
-    values when the count is even); groups without values are absent."""
+    values when the count is even); groups without values are absent.
+    With ``counted`` the input already holds :func:`value_counts` rows."""
     by = list(by)
-    present = long.where(F.col(value).isNotNull())
-    pairs = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
+    pairs = long if counted else value_counts(long, by, value)
     probs = [i / buckets for i in range(1, buckets)]
     # Bounds are quantiles of the distinct values, so each bucket holds a
     # similar number of pairs to sort, however the rows are spread.

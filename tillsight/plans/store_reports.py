@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import fixed, percent_encode
+from tillsight.functions import fixed, percent_encode, sample_std_from_moments
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
-from tillsight.operators.quantiles import exact_median
+from tillsight.operators.quantiles import exact_median, value_counts
 from tillsight.sources.purchases import current_lines, with_period
 from tillsight.session import checkpointed, work_dir
 from tillsight.sources.tables import Tables
@@ -57,26 +57,30 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, exact median, sample std, min, max and sum per measure.
 
-    Medians come from :func:`exact_median`, which never holds all distinct
-    values of a measure in one task."""
+    Lines are reduced once to (value, count) pairs per measure; every
+    statistic comes from the pairs, the sums and squares exactly in
+    decimals, and the median from :func:`exact_median`, which never holds
+    all distinct values of a measure in one task."""
     lines = store_lines(spark, data_dir, ["quantity", "total_amount"])
     long = lines.select(F.inline(F.array(
-        F.struct(F.lit("quantity").alias("measure"), F.col("quantity").cast("double").alias("v"),
-                 F.col("quantity").cast("decimal(20,2)").alias("dv")),
-        F.struct(F.lit("total_amount").alias("measure"), F.col("total_amount").alias("v"),
-                 F.col("total_amount").try_cast("decimal(20,2)").alias("dv")))))
-    stats = long.groupBy("measure").agg(
-        F.count("v").alias("n"), F.sum("dv").alias("_s"), F.stddev_samp("v").alias("_std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
+        F.struct(F.lit("quantity").alias("measure"), F.col("quantity").cast("decimal(20,2)").alias("v")),
+        F.struct(F.lit("total_amount").alias("measure"),
+                 F.col("total_amount").try_cast("decimal(20,2)").alias("v")))))
+    pairs = value_counts(long, ["measure"], "v")
+    c = F.col("c").cast("decimal(38,0)")
+    stats = pairs.groupBy("measure").agg(
+        F.sum("c").alias("n"), F.sum(F.col("v") * c).alias("_s"),
+        F.sum((F.col("v") * F.col("v")).cast("decimal(38,4)") * c).alias("_sq"),
+        F.min("v").cast("double").alias("min"), F.max("v").cast("double").alias("max"))
     measures = spark.createDataFrame([("quantity",), ("total_amount",)], "measure string")
     n = F.coalesce(F.col("n"), F.lit(0))
-    return (measures.join(stats, "measure", "left").join(exact_median(long, ["measure"], "v"),
-                                                         "measure", "left")
+    median = exact_median(pairs, ["measure"], "v", counted=True)
+    return (measures.join(stats, "measure", "left").join(median, "measure", "left")
             .select("measure", n.cast("bigint").alias("n"),
                     F.when(n > 0, F.col("_s").cast("double") / n).alias("mean"),
                     "median",
-                    F.when(n == 0, F.lit(None)).when(n < 2, F.lit(0.0)).otherwise(F.col("_std"))
-                    .cast("double").alias("std"),
+                    F.when(n == 0, F.lit(None).cast("double"))
+                    .otherwise(sample_std_from_moments(n, F.col("_s"), F.col("_sq"))).alias("std"),
                     "min", "max", F.col("_s").cast("double").alias("sum")))
 
 
