@@ -58,3 +58,33 @@ def exact_median(long: DataFrame, by: Sequence[str], value: str, buckets: int =
         (F.col("r") > F.col("start") + F.col("upto") - F.col("c"))
         & (F.col("r") <= F.col("start") + F.col("upto")))
     return hit.groupBy(*by).agg(F.avg(F.col(value).cast("double")).alias("median"))
+
+
+def ranked_running_sum(df: DataFrame, by: Sequence[str], value: str, tiebreak: str,
+                       buckets: int = 256, accuracy: int = 1000) -> DataFrame:
+    """Rank rows by ``value`` descending (ties by ``tiebreak`` ascending)
+    within each ``by`` group and add the running sum of ``value`` up to and
+    including each row, without a window over a whole group.
+
+    Rows are split into buckets at approximate quantiles of ``value``;
+    bucket sizes and sums give each bucket's starting rank and sum, and the
+    window runs within (group, bucket) only.  Equal values share a bucket,
+    so the order inside a bucket is the full order.  Adds ``rank`` and
+    ``running``."""
+    by = list(by)
+    probs = [i / buckets for i in range(1, buckets)]
+    v = F.col(value).cast("double")
+    bounds = df.groupBy(*by).agg(F.percentile_approx(v, probs, accuracy).alias("_bounds"))
+    keyed = (df.join(bounds, by) if by else df.crossJoin(bounds))
+    # Bucket 0 holds the largest values: count the bounds at or above v.
+    keyed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b >= v))).drop("_bounds")
+    totals = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_r0"),
+                            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"))
+    inside = Window.partitionBy(*by, "_b").orderBy(F.col(value).desc(), F.col(tiebreak))
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (keyed.join(offsets, [*by, "_b"])
+            .withColumn("rank", (F.col("_r0") + F.row_number().over(inside)).cast("int"))
+            .withColumn("running", F.col("_s0") + F.sum(value).over(upto))
+            .drop("_b", "_r0", "_s0"))

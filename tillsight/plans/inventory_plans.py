@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import COUNT_DEC, utc_date
 from tillsight.operators import inventory as I
+from tillsight.operators.quantiles import ranked_running_sum
 from tillsight.sources.purchases import current_lines
 from tillsight.sources.tables import Tables
 
@@ -91,3 +92,29 @@ def item_replenishment_plan(spark: SparkSession, data_dir: str, days_per_year: i
         e["orders_per_year"].alias("orders_per_year"), e["total_cost"].alias("total_cost"),
         r["safety_stock"].alias("safety_stock"), r["reorder_point"].alias("reorder_point"),
         F.when(plan > 0, (observed - plan) / plan * 100.0).alias("demand_gap_pct"))
+
+
+def item_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ABC classes of items by sales amount within each item category.
+
+    Lines are summed per item first; the item master (canonical category
+    spelling) is joined to those sums, not to the lines.  Items are then
+    ranked within their category exactly as categories are in a store's
+    Pareto table: A up to 80% of cumulative amount, B up to 95%, else C.
+    Categories whose total is 0 give no rows; items without sales are
+    left out."""
+    t = Tables(spark, data_dir)
+    lines = current_lines(t.purchases, ["item_id", "total_amount"]).where(F.col("item_id").isNotNull())
+    per_item = lines.groupBy("item_id").agg(
+        F.coalesce(F.sum(F.col("total_amount").try_cast("decimal(20,2)")), F.lit(0)).alias("v"))
+    items = per_item.join(t.stock_items.select("item_id", "category"), "item_id")
+    totals = items.groupBy("category").agg(F.sum("v").alias("_t")).where(F.col("_t") != 0)
+    # Items per category grow with the data, so ranks and running sums come
+    # from value buckets rather than one window over a whole category.
+    ranked = ranked_running_sum(items.join(totals, "category"), ["category"], "v", "item_id")
+    t_d = F.col("_t").cast("double")
+    out = ranked.select("category", "item_id", "rank", F.col("v").cast("double").alias("value"),
+                        (F.col("v").cast("double") / t_d * 100.0).alias("pct"),
+                        (F.col("running").cast("double") / t_d * 100.0).alias("cumulative_pct"))
+    return out.withColumn("tier", F.when(F.col("cumulative_pct") <= 80, "A")
+                          .when(F.col("cumulative_pct") <= 95, "B").otherwise("C"))

@@ -391,6 +391,16 @@ def region_pareto(spark, data_dir):
     return M.pareto_abc(rcells, ("region",))
 
 
+def region_risk_scores(spark, data_dir):
+    """Risk of each category per region over all its stores: the store
+    model with the region as the segment (stores not in the store table
+    are left out)."""
+    t = Tables(spark, data_dir)
+    regional = store_cells(spark, data_dir).join(t.stores.select("store_id", "region"), "store_id")
+    rcells = C.rollup(regional.drop("store_id"), ["region", "category", "period"])
+    return M.risk_scores(rcells, ("region",))
+
+
 # ---------------------------------------------------- approximate views
 
 def approx_numeric_summary(spark, data_dir, accuracy: int = 10000):
