@@ -114,6 +114,17 @@ def test_upload_profiles(spark):
     assert roles[(1, "Quantity")] == "measure" and roles[(2, "Order Date")] == "time"
     c = {r.upload_id: (r.n_rows, r.n_dropped) for r in counts.collect()}
     assert c == {1: (12, 0), 2: (3, 1), 3: (0, 0)}
+    prof = {r.upload_id: r for r in profile_jobs.upload_profiles(uploads).collect()}
+    one = prof[1]
+    assert (one.m1, one.m2, one.c1, one.c2, one.t) == ("Quantity", "Total_Amount", "Category",
+                                                      "Payment_Mode", "Month")
+    assert (one.total_1, one.total_2) == (24.0, 146.0) and abs(one.ratio - 146 / 24 * 100) < 1e-9
+    assert (one.top_category, one.bottom_category, one.n_categories, one.n_periods) == \
+        ("Books", "Toys", 2, 3)
+    two = prof[2]
+    assert (two.m1, two.m2, two.c1, two.t) == ("Units", "Revenue", None, "Order Date")
+    assert (two.total_1, two.total_2, two.top_category, two.n_periods) == (4.0, 14.0, None, 2)
+    assert prof[3].n_rows == 0 and prof[3].total_1 == 0.0
     assert CSV.NULL_TOKENS[0] == ""
 
 
