@@ -6,14 +6,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC calendar arithmetic, adaptive execution
-# (runtime broadcast decisions from measured sizes, skew splitting, partition
-# coalescing) and Arrow for the few pandas steps.
+# Settings the jobs are tuned for: UTC calendar arithmetic; adaptive
+# execution (broadcast decisions from measured sizes, skewed partitions
+# split, small shuffle partitions coalesced to about 128 MB); scan splits of
+# 256 MB so a task reads a bounded slice of the fact table; Arrow for the
+# few pandas steps.  On a large cluster raise spark.sql.shuffle.partitions
+# so that the dedupe shuffle of the facts lands near the advisory size.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
