@@ -152,12 +152,15 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = out_dir or work_dir(spark, "full_analysis_run")
     cells = sinks.materialize(run_cells(t.purchases, runs), f"{base}/run_cells")
     summary = run_summary_from_cells(cells, RUN)
-    preds = run_predictions(t.model_replies)
+    # Predictions and article counts feed both the reports and the summary.
+    preds = checkpointed(run_predictions(t.model_replies))
+    articles = checkpointed(_run_articles(t.news_feeds))
     latest = R.latest_replies(t.model_replies, "prediction")
     alerts = R.supplier_alerts(R.parse_predictions(latest))
     n_alerts = alerts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_alerts"))
 
-    reports = sinks.materialize(manager_reports(spark, t, cells, title), f"{base}/report_content")
+    reports = sinks.materialize(manager_reports(spark, t, cells, title, preds, articles),
+                                f"{base}/report_content")
     report_docs = reports.select("run_id", "requested_at", "subject", "body")
     sinks.write_documents(D.latest_documents(report_docs, ["requested_at", "run_id"],
                                              ["subject", "body", "run_id"]),
@@ -169,7 +172,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
                           f"{base}/alert_documents")
 
     out = (runs.select("run_id").join(summary, "run_id", "left")
-           .join(_run_articles(t.news_feeds), "run_id", "left")
+           .join(articles, "run_id", "left")
            .join(preds.select("run_id", "outlook"), "run_id", "left")
            .join(n_alerts, "run_id", "left")
            .select("run_id",
@@ -188,10 +191,11 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 # --------------------------------------------------------------- reports
 
 def manager_reports(spark: SparkSession, t: Tables, cells: DataFrame,
-                    title: str = "Sales Report") -> DataFrame:
+                    title: str = "Sales Report", preds: DataFrame | None = None,
+                    articles: DataFrame | None = None) -> DataFrame:
     """Content of each run's manager report, with its HTML body."""
     runs = t.analysis_runs
-    preds = run_predictions(t.model_replies)
+    preds = preds if preds is not None else run_predictions(t.model_replies)
     lists = R.prediction_lists(t.model_replies)
     kpi = M.kpi_totals(cells, RUN)
     hhi = M.concentration_hhi(cells, RUN).select("run_id", "n_categories")
@@ -200,7 +204,7 @@ def manager_reports(spark: SparkSession, t: Tables, cells: DataFrame,
     first5 = (feed.where(F.col("seq") <= 5).groupBy("run_id")
               .agg(F.array_sort(F.collect_list(F.struct("seq", "message"))).alias("_a")))
     n_feed = feed.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n_feed"))
-    articles = _run_articles(t.news_feeds)
+    articles = articles if articles is not None else _run_articles(t.news_feeds)
     outlook_txt = F.coalesce(F.upper("outlook"), F.lit("N/A"))
     subject = F.concat(F.lit("📊 " + title + " — "), F.date_format("as_of", "MMM dd, yyyy"),
                        F.lit(" | "), outlook_txt)
