@@ -85,10 +85,19 @@ def concentration_hhi(cells: DataFrame, by: Sequence[str], dim: str = "category"
     has a line.  A zero total (or no value at all) gives 0 and 'N/A'."""
     segments = cells.select(*by).distinct()
     shares = category_shares(cells, by, dim)
-    per_seg = shares.groupBy(*by).agg(
-        F.sum(F.col("share") * F.col("share")).alias("_hhi"),
+    # Σ share² = 10000 · Σ v² / total², with Σ v² summed exactly: the
+    # index is then the same whatever order the values are added in.
+    vals = category_values(cells, by, dim).where(F.col("total") != 0)
+    sq = vals.groupBy(*by).agg(
+        F.sum((F.col("v") * F.col("v")).cast("decimal(38,4)")).alias("_sq"),
+        F.first("total").alias("_t"))
+    hhi_exact = sq.select(*by, (F.col("_sq").cast("double") * 10000.0
+                               / (F.col("_t").cast("double") * F.col("_t").cast("double")))
+                          .alias("_hhi"))
+    tops = shares.groupBy(*by).agg(
         F.min_by(F.col("category"), F.struct(-F.col("share"), F.col("category"))).alias("top_value"),
         F.max("share").alias("top_share"))
+    per_seg = hhi_exact.join(tops, _by(by)) if by else hhi_exact.crossJoin(tops)
     counts = (cells.where(F.col(dim).isNotNull()).select(*by, dim).distinct()
               .groupBy(*by).agg(F.count(F.lit(1)).alias("n_categories")))
     joined = (segments.join(counts, _by(by), "left").join(per_seg, _by(by), "left")
@@ -108,10 +117,13 @@ def pareto_abc(cells: DataFrame, by: Sequence[str], dim: str = "category") -> Da
     v = category_values(cells, by, dim).where(F.col("total") != 0)
     order = Window.partitionBy(*by).orderBy(F.col("v").desc(), F.col(dim))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pct = F.col("v").cast("double") / F.col("total").cast("double") * 100.0
+    total = F.col("total").cast("double")
+    pct = F.col("v").cast("double") / total * 100.0
+    # The running sum is taken on the exact values, so the cumulative share
+    # (and the tier) does not depend on the order floating sums are added.
     ranked = v.select(*by, F.col(dim).alias("category"), F.col("v").cast("double").alias("value"),
                       pct.alias("pct"), F.row_number().over(order).cast("int").alias("rank"),
-                      F.sum(pct).over(running).alias("cumulative_pct"))
+                      (F.sum("v").over(running).cast("double") / total * 100.0).alias("cumulative_pct"))
     return ranked.select(
         *by, "category", "rank", "value", "pct", "cumulative_pct",
         F.when(F.col("cumulative_pct") <= 80, "A").when(F.col("cumulative_pct") <= 95, "B")

@@ -2,7 +2,8 @@
 , v AS (SELECT store_id, category, COALESCE(SUM(CAST(total_amount AS DECIMAL(20,2))), 0) AS v
         FROM cur WHERE category IS NOT NULL GROUP BY 1, 2)
 , t AS (SELECT store_id, SUM(v) AS total, COUNT(*) AS n FROM v GROUP BY 1)
-, h AS (SELECT store_id, SUM(POWER(CAST(v AS DOUBLE) / CAST(total AS DOUBLE) * 100, 2)) AS hhi
+, h AS (SELECT store_id, CAST(SUM(CAST(v * v AS DECIMAL(38,4))) AS DOUBLE) * 10000.0
+                          / (CAST(ANY_VALUE(total) AS DOUBLE) * CAST(ANY_VALUE(total) AS DOUBLE)) AS hhi
         FROM v JOIN t USING (store_id) WHERE total <> 0 GROUP BY 1)
 , s AS (SELECT DISTINCT store_id FROM cur)
 SELECT s.store_id, COALESCE(t.n, 0) AS n_categories, COALESCE(h.hhi, 0) AS hhi,
