@@ -290,9 +290,13 @@ def trend_fit(cells: DataFrame, by: Sequence[str]) -> DataFrame:
                       F.when(F.col("n") < 3, "insufficient_data")
                       .when(F.col("_sxy2") > 0, "growing").when(F.col("_sxy2") < 0, "declining")
                       .otherwise("flat").alias("trend"))
-    resid = (m.join(fit, _by(by)) if by else m.crossJoin(fit)).where(F.col("n") >= 3) \
-        .groupBy(*by).agg(F.sum(F.pow(F.col("actual") - F.col("intercept")
-                                      - F.col("slope") * F.col("period_idx"), 2)).alias("_ss"))
+    # Squared residuals are added in month order (a segment has one row per
+    # month of its axis), so the error does not depend on partitioning.
+    sq_res = F.pow(F.col("actual") - F.col("intercept") - F.col("slope") * F.col("period_idx"), 2)
+    resid = ((m.join(fit, _by(by)) if by else m.crossJoin(fit)).where(F.col("n") >= 3)
+             .groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("period_idx", sq_res.alias("r"))))
+                               .alias("_rs"))
+             .select(*by, F.aggregate("_rs", F.lit(0.0), lambda acc, x: acc + x["r"]).alias("_ss")))
     out = fit.join(resid, _by(by), "left") if by else fit.crossJoin(resid)
     return out.select(*by, "n", "slope", "intercept",
                       F.when(F.col("n") >= 3, F.sqrt(F.col("_ss") / F.greatest(F.col("n") - 2, F.lit(1))))

@@ -12,7 +12,9 @@
                CASE WHEN n >= 3 THEN CAST(sy AS DOUBLE) / n
                     - CAST(sxy2 AS DOUBLE) / 2 / (n * (n * n - 1) / 12.0) * (n - 1) / 2.0 END AS intercept
         FROM f)
-, r AS (SELECT a.store_id, SUM(POWER(CAST(a.y AS DOUBLE) - c.intercept - c.slope * a.i, 2)) AS ss
+, r AS (SELECT a.store_id,
+               list_reduce(list(POWER(CAST(a.y AS DOUBLE) - c.intercept - c.slope * a.i, 2) ORDER BY a.i),
+                           lambda acc, x: acc + x, 0.0) AS ss
         FROM a JOIN c USING (store_id) WHERE c.n >= 3 GROUP BY 1)
 SELECT c.store_id, CAST(c.n AS INTEGER) AS n, slope, intercept,
        CASE WHEN c.n >= 3 THEN SQRT(r.ss / GREATEST(c.n - 2, 1)) END AS std_error,
