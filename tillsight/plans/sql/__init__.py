@@ -8,6 +8,7 @@ DECIMAL(20,2) like the jobs do, so totals agree exactly.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 CURRENT_LINES = """
@@ -23,5 +24,8 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
+    """The SQL of ``name``; ``-- include other --`` stands for the whole
+    query ``other`` as a subquery."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    return text.replace("-- current lines --", CURRENT_LINES)
+    text = text.replace("-- current lines --", CURRENT_LINES)
+    return re.sub(r"-- include (\w+) --", lambda m: "(" + load(m.group(1)) + ")", text)
