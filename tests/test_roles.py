@@ -1,5 +1,5 @@
 """Analysing an arbitrary table through detected or given roles: a small
-made-up sales sheet with month names, as the reference's sample CSV is."""
+made-up sales sheet with month names, like a typical till export."""
 
 from __future__ import annotations
 

@@ -1,10 +1,9 @@
 """Analysing any table: pick the measure, category and time columns (or
 take them from the caller) and build the sales cells every model uses.
 
-The reference analyses whatever CSV it is given by guessing roles; here the
-guess is :func:`detect_roles`, and :class:`Roles` can always be set by hand,
-which large tables need (an id column is numeric, so it would otherwise
-become the primary measure).
+Roles can be guessed from the data with :func:`detect_roles`, or set by
+hand with :class:`Roles`, which large tables need (an id column is
+numeric, so it would otherwise become the primary measure).
 """
 
 from __future__ import annotations

@@ -52,23 +52,28 @@ def item_daily_demand_frame(purchases: DataFrame, items: DataFrame) -> DataFrame
 
 
 def item_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the mean and spread of daily quantity sold, zero days included."""
     t = Tables(spark, data_dir)
     return item_daily_demand_frame(t.purchases, t.stock_items)
 
 
 def economic_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the economic order quantity and yearly ordering plus holding cost."""
     return I.economic_order_quantity(Tables(spark, data_dir).stock_items)
 
 
 def break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the break-even volume and revenue."""
     return I.break_even(Tables(spark, data_dir).stock_items)
 
 
 def make_or_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the cost of making against buying the yearly volume."""
     return I.make_or_buy(Tables(spark, data_dir).stock_items)
 
 
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, safety stock and reorder point from observed daily demand."""
     t = Tables(spark, data_dir)
     demand = item_daily_demand_frame(t.purchases, t.stock_items)
     items = t.stock_items.select("item_id", "lead_days", "service_pct").join(demand, "item_id", "left")

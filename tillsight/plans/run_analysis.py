@@ -253,6 +253,7 @@ def report_html(r: DataFrame) -> F.Column:
 
 
 def manager_report(spark: SparkSession, data_dir: str, title: str = "Sales Report") -> DataFrame:
+    """Per run with a prediction, the content record of its manager report."""
     t = Tables(spark, data_dir)
     cells = sinks.materialize(run_cells(t.purchases, t.analysis_runs),
                               f"{work_dir(spark, 'manager_report')}/run_cells")

@@ -1,4 +1,4 @@
-"""Reference SQL for the store reports, written for DuckDB over the same
+"""Reference SQL for the jobs, written for DuckDB over the same
 tables (registered as views under their table names).
 
 Each file states in plain SQL what the Spark job of the same name returns;

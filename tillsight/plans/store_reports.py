@@ -26,6 +26,7 @@ LINE_COLUMNS = ["store_id", "category", "payment_mode", "quantity", "total_amoun
 
 
 def store_lines(spark: SparkSession, data_dir: str, columns=LINE_COLUMNS) -> DataFrame:
+    """Current lines of the purchases table with the given columns."""
     return current_lines(Tables(spark, data_dir).purchases, columns)
 
 
@@ -147,6 +148,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------- chart data
 
 def category_period_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, the zero-filled monthly total amount of every category (or one Overall series)."""
     cells = store_cells(spark, data_dir)
     return C.monthly_series(cells, STORE)
 
@@ -217,18 +219,22 @@ def histogram(spark: SparkSession, data_dir: str, max_bins: int = 15) -> DataFra
 # ------------------------------------------------------- decision models
 
 def kpi_totals(spark, data_dir):
+    """Per store, total amount, total quantity and quantity per amount in percent."""
     return M.kpi_totals(store_cells(spark, data_dir, ()), STORE)
 
 
 def top_bottom_category(spark, data_dir):
+    """Per store, the categories with the largest and the smallest total amount."""
     return M.top_bottom_category(store_cells(spark, data_dir), STORE)
 
 
 def category_shares(spark, data_dir):
+    """Per store, each category's share of the total amount in percent."""
     return M.category_shares(store_cells(spark, data_dir), STORE)
 
 
 def concentration_hhi(spark, data_dir):
+    """Per store, the Herfindahl-Hirschman index of category shares and its band."""
     return M.concentration_hhi(store_cells(spark, data_dir), STORE).drop("top_value", "top_share")
 
 
@@ -244,39 +250,48 @@ def dimension_concentration(spark, data_dir):
 
 
 def pareto_abc(spark, data_dir):
+    """Per store, categories ranked by total amount with ABC tiers by cumulative share."""
     return M.pareto_abc(store_cells(spark, data_dir), STORE)
 
 
 def metric_scorecard(spark, data_dir):
+    """Per store, each category's sum of each measure as a percentage of the best category's."""
     return M.metric_scorecard(store_cells(spark, data_dir), STORE).drop("measure_idx")
 
 
 def decision_matrix(spark, data_dir):
+    """Per store, the equal-weight scorecard total per category, ranked and banded."""
     return M.decision_matrix(store_cells(spark, data_dir), STORE)
 
 
 def sensitivity(spark, data_dir):
+    """Per store, how strongly each category moves total amount, from share and volatility."""
     return M.sensitivity(store_cells(spark, data_dir), STORE)
 
 
 def risk_scores(spark, data_dir):
+    """Per store and category, the composite risk of volatility, share and growth instability."""
     return M.risk_scores(store_cells(spark, data_dir, reuse=True), STORE)
 
 
 def growth_rates(spark, data_dir):
+    """Per store and category, month-over-month growth on the zero-filled monthly series."""
     cells = store_cells(spark, data_dir)
     return C.growth_rates(C.monthly_series(cells, STORE, overall_when_no_category=False), STORE)
 
 
 def growth_anomalies(spark, data_dir):
+    """Per store, category months whose growth is a spike or drop beyond 25%."""
     return M.growth_anomalies(growth_rates(spark, data_dir), STORE)
 
 
 def variance_anomalies(spark, data_dir):
+    """Per store, category and measure pairs whose coefficient of variation exceeds 30%."""
     return M.variance_anomalies(store_cells(spark, data_dir), STORE).drop("measure_idx")
 
 
 def anomaly_feed(spark, data_dir):
+    """Per store, growth then variance anomalies numbered in the order reports take them."""
     cells = store_cells(spark, data_dir, reuse=True)
     growth = C.growth_rates(C.monthly_series(cells, STORE, overall_when_no_category=False), STORE)
     return M.anomaly_feed(M.growth_anomalies(growth, STORE),
@@ -284,30 +299,37 @@ def anomaly_feed(spark, data_dir):
 
 
 def moving_average(spark, data_dir):
+    """Per store, the trailing three-month mean of monthly total amount."""
     return M.moving_average(store_cells(spark, data_dir, ()), STORE)
 
 
 def trend_fit(spark, data_dir):
+    """Per store, the least-squares line of monthly total amount and its trend label."""
     return M.trend_fit(store_cells(spark, data_dir, ()), STORE)
 
 
 def trend_fitted(spark, data_dir):
+    """Per store and month, the fitted trend value and residual."""
     return M.trend_fitted(store_cells(spark, data_dir, ()), STORE)
 
 
 def trend_forecast(spark, data_dir):
+    """Per store, the trend extended a few months with a constant-width 95% band."""
     return M.trend_forecast(M.trend_fit(store_cells(spark, data_dir, ()), STORE), STORE).drop("n")
 
 
 def forecast_series(spark, data_dir):
+    """Per store, history and forecast of monthly total amount in one series."""
     return M.forecast_series(store_cells(spark, data_dir, (), reuse=True), STORE)
 
 
 def period_comparison(spark, data_dir):
+    """Per store and category, total amount in the first and second half of its months."""
     return M.period_comparison(store_cells(spark, data_dir), STORE)
 
 
 def period_comparison_overall(spark, data_dir):
+    """Chain-wide total amount in the first and second half of all months."""
     cells = store_cells(spark, data_dir, ())
     chain = C.rollup(cells, ["period"])
     return M.period_comparison(chain, (), overall=True)
@@ -334,6 +356,7 @@ def run_summary_from_cells(cells: DataFrame, by) -> DataFrame:
 
 
 def run_summary(spark, data_dir):
+    """Per store, the headline counts of a full analysis."""
     return run_summary_from_cells(store_cells(spark, data_dir, reuse=True), STORE)
 
 
@@ -526,6 +549,7 @@ def chart_datasets_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def chart_datasets(spark, data_dir):
+    """Per store, the dashboard's ten chart datasets as long rows."""
     return chart_datasets_from_cells(store_cells(spark, data_dir, ("category", "payment_mode"), reuse=True))
 
 

@@ -20,12 +20,14 @@ PRODUCT_STRUCT = ("array<struct<product:string,trend:string,confidence:double,"
 # ---------------------------------------------------------------- news
 
 def feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles of the stored term searches: the first three items of each readable feed."""
     a = N.feed_articles(Tables(spark, data_dir).news_feeds)
     return a.select("feed_id", "run_id", "term", "position", "item_no", "title", "description",
                     "source", "url", "published_at")
 
 
 def feed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General-search items for runs whose term searches found no article."""
     f = N.feed_fallback(Tables(spark, data_dir).news_feeds)
     return f.select("feed_id", "run_id", "term", "item_no", "title", "description", "source",
                     "url", "published_at", "n_articles")
@@ -39,32 +41,39 @@ def market_news(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def news_digest(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+    """Per run, the text block of its first articles sent with a prediction request."""
     return N.news_digest(Tables(spark, data_dir).news_feeds, limit)
 
 
 def feed_article_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per article link across all runs and terms."""
     return N.feed_article_dedupe(Tables(spark, data_dir).news_feeds)
 
 
 # -------------------------------------------------------------- replies
 
 def latest_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and reply kind, the reply that counts and the number of attempts."""
     return R.latest_model_replies(Tables(spark, data_dir).model_replies)
 
 
 def parse_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prediction replies as outlook plus one row per product."""
     return R.parse_predictions(Tables(spark, data_dir).model_replies)
 
 
 def parse_scenario_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored what-if replies as one row per product impact."""
     return R.parse_scenario_impacts(Tables(spark, data_dir).model_replies)
 
 
 def parse_strategy_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored strategy replies as rows for their advice lists and health summary."""
     return R.parse_strategy_advice(Tables(spark, data_dir).model_replies)
 
 
 def supplier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier alert records for predicted stock increases and reductions."""
     return R.supplier_alerts(R.parse_predictions(Tables(spark, data_dir).model_replies))
 
 
@@ -124,6 +133,7 @@ def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategic_advice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's latest strategy reply as flat advice rows, written to a table."""
     latest = R.latest_replies(Tables(spark, data_dir).model_replies, "advice")
     out = R.parse_strategy_advice(latest).select(
         "run_id", "reply_id", "section", "position", "label", "category", "detail", "value",
@@ -165,6 +175,7 @@ def supplier_alert_mailing(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored HTML document as the plain-text mail body."""
     return D.html_to_text(Tables(spark, data_dir).report_docs)
 
 

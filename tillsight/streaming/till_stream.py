@@ -213,6 +213,7 @@ def stream_period_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_growth_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the till stream to its end and return the growth flags per store."""
     job = _job(spark, data_dir, out_dir)
     job.run_to_end()
     return job.flags()
