@@ -121,27 +121,41 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, diagonal
-    included; null under two pairs or with a constant side."""
+    included; null under two pairs or with a constant side.
+
+    Computed from exact decimal moments as
+    ``(nΣxy - ΣxΣy) / sqrt((nΣx² - (Σx)²)(nΣy² - (Σy)²))``, so the result
+    does not depend on the order rows are added in."""
     lines = store_lines(spark, data_dir, ["quantity", "total_amount"])
-    q, a = F.col("quantity").cast("double"), F.col("total_amount")
+    q = F.col("quantity").cast("decimal(20,0)")
+    a = F.col("total_amount").try_cast("decimal(20,2)")
+    both = q.isNotNull() & a.isNotNull()
+    d = "decimal(38,4)"
     s = lines.agg(
-        F.regr_count(a, q).alias("n_qa"), F.regr_sxy(a, q).alias("sxy"),
-        F.regr_sxx(a, q).alias("sxx"), F.regr_syy(a, q).alias("syy"),
-        F.count(q).alias("n_q"), F.var_pop(q).alias("vq"),
-        F.count(a).alias("n_a"), F.var_pop(a).alias("va"))
-    cross = F.when((F.col("n_qa") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    diag_q = F.when((F.col("n_q") >= 2) & (F.col("vq") > 0), F.lit(1.0))
-    diag_a = F.when((F.col("n_a") >= 2) & (F.col("va") > 0), F.lit(1.0))
-
-    def r(a_, b_, n, c):
+        F.count_if(both).alias("n"),
+        F.sum(F.when(both, q)).alias("sx"), F.sum(F.when(both, a)).alias("sy"),
+        F.sum(F.when(both, (q * a).cast(d))).alias("sxy"),
+        F.sum(F.when(both, (q * q).cast(d))).alias("sxx"),
+        F.sum(F.when(both, (a * a).cast(d))).alias("syy"),
+        F.count(q).alias("n_q"), (F.min(q) < F.max(q)).alias("v_q"),
+        F.count(a).alias("n_a"), (F.min(a) < F.max(a)).alias("v_a"))
+    n = F.col("n").cast("decimal(38,0)")
+    cov = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    vx = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    vy = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
+    cross = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    # A measure has variance exactly when its values are not all equal.
+    diag_q = F.when((F.col("n_q") >= 2) & F.col("v_q"), F.lit(1.0))
+    diag_a = F.when((F.col("n_a") >= 2) & F.col("v_a"), F.lit(1.0))
+
+    def r(a_, b_, cnt, c):
         return F.struct(F.lit(a_).alias("measure_a"), F.lit(b_).alias("measure_b"),
-                        n.cast("bigint").alias("n"), c.cast("double").alias("corr"))
+                        cnt.cast("bigint").alias("n"), c.cast("double").alias("corr"))
 
     return s.select(F.inline(F.array(
         r("quantity", "quantity", F.col("n_q"), diag_q),
-        r("quantity", "total_amount", F.col("n_qa"), cross),
-        r("total_amount", "quantity", F.col("n_qa"), cross),
+        r("quantity", "total_amount", F.col("n"), cross),
+        r("total_amount", "quantity", F.col("n"), cross),
         r("total_amount", "total_amount", F.col("n_a"), diag_a))))
 
 
