@@ -1,7 +1,6 @@
 WITH labels AS (SELECT DISTINCT month AS label FROM purchases WHERE month IS NOT NULL)
 , named AS (
-  SELECT label, CASE lower(trim(label, ' 	
-'))
+  SELECT label, CASE lower(trim(label, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
       WHEN 'january' THEN 1 WHEN 'jan' THEN 1 WHEN 'february' THEN 2 WHEN 'feb' THEN 2
       WHEN 'march' THEN 3 WHEN 'mar' THEN 3 WHEN 'april' THEN 4 WHEN 'apr' THEN 4
       WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'jun' THEN 6 WHEN 'july' THEN 7 WHEN 'jul' THEN 7
