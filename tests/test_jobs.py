@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillsight.plans import forecast_checks, loads, profile_jobs, run_analysis, store_reports
+from tillsight.plans import forecast_quality, loads, profile_jobs, run_analysis, store_reports
 from tillsight.sources.purchases import current_lines
 from tillsight.sources.tables import Tables
 from tillsight.streaming.till_stream import TillStream
@@ -179,7 +179,7 @@ def test_purchases_column_roles(spark):
 
 def test_trend_classifier_beats_majority(spark):
     d = f"{data_root()}/sf0.01"
-    out = forecast_checks.category_trend_classifier(spark, d).toPandas()
+    out = forecast_quality.category_trend_classifier(spark, d).toPandas()
     acc = (out.predicted == out.actual).mean()
     majority = out.actual.value_counts(normalize=True).max()
     assert acc >= majority - 0.01

@@ -12,7 +12,7 @@ import pandas as pd
 from tests.conftest import data_root
 from tests.test_jobs import latest, pdf
 from tillsight.plans import profile_jobs, store_reports, text_jobs
-from tillsight.plans.forecast_checks import prediction_backtest
+from tillsight.plans.forecast_quality import prediction_backtest
 from tillsight.sources import csv_text as CSV
 
 
