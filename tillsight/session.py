@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write intermediate and output tables under it so that any executor
-    can read them after a restart.  Raises when the session names none.
+    can read them after a restart.  Raises when the session of a cluster names
+    none; a session on one machine then gets a scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -47,6 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # pragma: no cover - older py4j bridges
             root = None
+    if not root and spark.sparkContext.master.startswith("local["):
+        root = tempfile.mkdtemp(prefix="tillsight-")    # one machine shares its own disk
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job outputs")
