@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.llm.words import Words, mix, slices
+from tillsight.session import checkpointed
 
 # Difference covers: any distance modulo the period is the difference of two
 # of the positions, so two places in two texts always have a common step of
@@ -51,34 +54,51 @@ def _anchor_ranges(n_words: int):
     return run
 
 
-def _shared_anchors(docs: DataFrame, n_words: int, filter_bits: int) -> np.ndarray:
-    """A bitmap with the top bits of each anchor that two documents have."""
-    position = F.shiftrightunsigned("anchor", 64 - filter_bits)
-    shared = (docs.mapInArrow(_anchor_ranges(n_words), "anchor long, low long, high long")
-              .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
-              .groupBy(F.shiftrightunsigned(position, 6).alias("cell"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - filter_bits}) & 63 as int))")).alias("bits"))
-              .toArrow())
-    bitmap = np.zeros(1 << (filter_bits - 6), dtype=np.uint64)
-    bitmap[shared["cell"].to_numpy()] = shared["bits"].to_numpy().view(np.uint64)
+def _bitmap(table: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of fixed size that marks the top ``bits`` bits of each value."""
+    cells = (table.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("cell"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")).alias("marks"))
+             .toArrow())
+    bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
+    bitmap[cells["cell"].to_numpy()] = cells["marks"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def _shared_windows(n_words: int, filter_bits: int, shipped):
-    """The windows that hold a shared anchor within a period of their start."""
+def _marked(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values the bitmap marks: all that it was made from, and a few others."""
+    position = values >> np.uint64(64 - int(np.log2(len(bitmap))) - 6)
+    return (bitmap[position >> np.uint64(6)] >> (position & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _parted(docs: DataFrame, ids: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: surely none of ``ids``, and all of them with a few
+    others.  Only the second has to be shuffled to meet a table keyed by id."""
+    shipped = docs.sparkSession.sparkContext.broadcast(_bitmap(ids.select(F.xxhash64("id").alias("hash")), "hash", bits))
+
+    @F.pandas_udf("boolean")
+    def marked(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_marked(shipped.value, hashes.to_numpy().view(np.uint64)))
+
+    hit = marked(F.xxhash64("id"))
+    return docs.filter(~hit), docs.filter(hit)
+
+
+def _shared_windows(n_words: int, anchors, windows=None):
+    """The windows with a marked anchor within a period of their start; only
+    marked ones, if ``windows`` is given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap, period = shipped.value, _cover(n_words)[0]
+        period = _cover(n_words)[0]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for words in slices(batch.column(1).to_pylist()):
                 at, hashes = _anchors(words, n_words)
-                position = hashes >> np.uint64(64 - filter_bits)
-                hit = (bitmap[position >> np.uint64(6)] >> (position & np.uint64(63))) & np.uint64(1)
                 hits = np.zeros(len(words.hash) + period + 1, dtype=np.int64)
-                hits[at[hit == 1] + 1] = 1
+                hits[at[_marked(anchors.value, hashes)] + 1] = 1
                 hits = np.cumsum(hits)
                 start, first = words.windows(n_words)
                 chosen = hits[start + period] > hits[start]
+                if windows is not None:
+                    chosen[chosen] = _marked(windows.value, first[chosen])
                 if not chosen.any():
                     continue
                 second = words.windows(n_words, mix(words.hash ^ np.uint64(0xA5A5A5A5)))[1]
@@ -95,16 +115,18 @@ def _without(n_words: int):
     """Drop the words of the listed windows; the others, joined by one space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = batch.column(2)
+            starts, copies = batch.column(2), batch.column(3).to_numpy(zero_copy_only=False)
             for words in slices(batch.column(1).to_pylist()):
                 n, count = len(words), len(words.hash)
                 listed = starts.slice(words.first, n)
                 lengths = np.array([0 if x is None else x for x in pa.compute.list_value_length(listed).to_pylist()], dtype=np.int64)
                 first = listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(words.offsets[:-1], lengths)
+                first = first[first + n_words <= np.repeat(words.offsets[1:], lengths)]     # rows may share a key
                 change = np.zeros(count + n_words + 1, dtype=np.int64)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + n_words, -1)
                 kept = np.cumsum(change)[:count] == 0
+                kept &= ~np.repeat(copies[words.first:words.first + n] & (words.counts() >= n_words), words.counts())
                 # bytes to keep: each kept word and the blank behind it, but for a text's last
                 size = len(words.data)
                 edge = np.zeros(size + 1, dtype=np.int8)
@@ -138,31 +160,49 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``kept_text`` (the words left, joined by one space), which replace columns
     of those names.  Windows are judged on the texts as given.
 
-    1. Shorter windows ("anchors") are hashed only at the positions of a
+    1. Later copies of a whole text lose everything and are set aside.
+    2. Shorter windows ("anchors") are hashed only at the positions of a
        difference cover.  Two equal long windows always share such an anchor,
        at less than a period from their starts.
-    2. Anchors that several documents have go into a bitmap of fixed size
+    3. Anchors that several documents have go into a bitmap of fixed size
        (2 ** ``filter_bits`` bits), which every task receives.  A fuller
        bitmap lets more windows through to the next step, never fewer.
-    3. Windows around those anchors are hashed whole, in 128 bits, and grouped
+    4. Windows around those anchors are hashed whole, in 128 bits, and grouped
        to find the first document of each; later ones lose its words.
 
     Null and empty texts have no words.  Rows without a key lose nothing and
     take nothing from others.  Rows that repeat a key count as one document,
-    so they lose nothing to each other but lose the same words.
+    and lose words at the same places.
     """
-    spark = docs.sparkSession
-    narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    shipped = spark.sparkContext.broadcast(_shared_anchors(narrow, n_words, filter_bits))
-    windows = narrow.mapInArrow(_shared_windows(n_words, filter_bits, shipped), "hash_1 long, hash_2 long, id long, start int")
-    seen = (windows.groupBy("hash_1", "hash_2").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-            .filter("low < high").drop("high"))
-    repeats = (windows.join(seen, ["hash_1", "hash_2"]).filter("low < id")
-               .groupBy("id").agg(F.collect_set("start").alias("starts")))
+    context = docs.sparkSession.sparkContext
+    narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null and text is not null")
+    digests = checkpointed(narrow.select("id", F.md5(F.col("text").cast("binary")).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
+    copies = checkpointed(digests.join(firsts, "digest").filter("id > first_id").select("id").distinct())
+    alone, perhaps = _parted(narrow, copies, filter_bits)
+    texts = alone.unionByName(perhaps.join(copies, "id", "left_anti"))
+
+    shared = (texts.mapInArrow(_anchor_ranges(n_words), "anchor long, low long, high long")
+              .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high"))
+    anchors = context.broadcast(_bitmap(shared, "anchor", filter_bits))
+    windows = "hash_1 long, hash_2 long, id long, start int"
+    seen = checkpointed(texts.mapInArrow(_shared_windows(n_words, anchors), windows)
+                        .groupBy("hash_1", "hash_2").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                        .filter("low < high").drop("high"))
+    found = context.broadcast(_bitmap(seen, "hash_1", filter_bits))
+    repeats = checkpointed(texts.mapInArrow(_shared_windows(n_words, anchors, found), windows)
+                           .join(seen, ["hash_1", "hash_2"]).filter("low < id")
+                           .groupBy("id").agg(F.collect_set("start").alias("starts"), F.lit(False).alias("copy"))
+                           .unionByName(copies.select("id", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
+                           .groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.max("copy").alias("copy")))
+
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(key).cast("long").alias("id"),
                         F.col(text).alias("text"))
     schema = T.StructType([T.StructField("row", whole.schema["row"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
     added = ["n_words", "n_removed", "kept_text"]
-    return (whole.join(repeats, "id", "left").select("row", "text", "starts").mapInArrow(_without(n_words), schema)
+    intact, touched = _parted(whole, repeats, filter_bits)
+    joined = (intact.withColumns({"starts": F.lit(None).cast("array<int>"), "copy": F.lit(False)})
+              .unionByName(touched.join(repeats, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))))
+    return (joined.select("row", "text", "starts", "copy").mapInArrow(_without(n_words), schema)
             .select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in added], *added))
