@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.rows import sampled, with_computed
-from tillsight.llm.words import distinct
+from tillsight.llm.words import distinct, each_text
 
 ORDER = 4
-SLICE_CHARACTERS = 1_000_000
-FLUSH_GRAMS = 2_000_000
+SLICE_CHARACTERS = 300_000
+FLUSH_GRAMS = 500_000
 LENGTHS = (20, 100, 500)      # texts are calibrated against texts of like length
 _START, _BLANK = 0xFFFF, 32
 
@@ -41,12 +42,12 @@ def _folding() -> np.ndarray:
 FOLDING = _folding()
 
 
-def grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of the texts: position of the first, each text's offsets in
     the grams, the grams, and the number of letters of each text."""
     first, size, batch = 0, 0, []
-    for i, text in enumerate([*texts, None]):
-        if batch and (size > SLICE_CHARACTERS or i == len(texts)):
+    for i, text in enumerate(chain(each_text(column), [""])):
+        if batch and (size > SLICE_CHARACTERS or i == len(column)):
             units = np.frombuffer(b"".join(batch), dtype=np.uint16)
             ends = np.cumsum([len(x) // 2 for x in batch])
             codes = FOLDING[units]
@@ -62,8 +63,8 @@ def grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray
                 joined |= wide[ORDER - 1 - back:-back] << np.uint64(16 * back)
             yield first, np.concatenate([[0], np.cumsum(real)])[kept], joined[real], np.diff(letters[kept])
             first, size, batch = i, 0, []
-        if i < len(texts):
-            batch.append(b"\xff" * (2 * ORDER - 2) + (text or "").encode("utf-16-le", "surrogatepass"))
+        if i < len(column):
+            batch.append(b"\xff" * (2 * ORDER - 2) + text.encode("utf-16-le", "surrogatepass"))
             size += len(batch[-1]) // 2
 
 
@@ -82,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         languages = np.array(batch.column(0).to_pylist(), dtype=object)
-        for first, offsets, found, _ in grams(batch.column(1).to_pylist()):
+        for first, offsets, found, _ in grams(batch.column(1)):
             own = languages[first:first + len(offsets) - 1]
             for language in set(own):
                 parts = held.setdefault(language, [])
@@ -177,7 +178,7 @@ def _score(shipped):
         model = LanguageModel(**shipped.value)
         names = np.array([*model.languages, "und"], dtype=object)
         for batch in batches:
-            for first, offsets, found, letters in grams(batch.column(1).to_pylist()):
+            for first, offsets, found, letters in grams(batch.column(1)):
                 n = np.diff(offsets)
                 none = letters == 0
                 if not model.languages:

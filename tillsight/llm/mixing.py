@@ -36,7 +36,7 @@ def _posteriors(shipped):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = linear_scores(shipped.value)
         for batch in batches:
-            for words in slices(batch.column(1).to_pylist(), lower=True):
+            for words in slices(batch.column(1), lower=True):
                 chance = sigmoid(scores(words)) + 1e-9
                 grains = np.rint(GRAIN * chance / chance.sum(axis=1, keepdims=True)).astype(np.int32)
                 n, k = grains.shape

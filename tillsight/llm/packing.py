@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.words import each_text
 from tillsight.session import checkpointed
 
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -42,8 +43,7 @@ def _tokenise(spec: str, end_id: int, small: bool):
         special = list(encoder.special_tokens_set)
         for batch in batches:
             encoded: list[bytes] = []
-            for text in batch.column(1).to_pylist():
-                text = text or ""
+            for text in each_text(batch.column(1)):
                 ids = encoder.encode(text, allowed_special="all") if any(s in text for s in special) else encoder.encode_ordinary(text)
                 ids.append(end_id)
                 encoded.append(np.array(ids, dtype=kind).tobytes())

@@ -41,7 +41,7 @@ def _anchor_ranges(n_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for words in slices(batch.column(1).to_pylist()):
+            for words in slices(batch.column(1)):
                 at, hashes = _anchors(words, n_words)
                 owner = ids[words.first + np.searchsorted(words.offsets, at, side="right") - 1]
                 order = np.argsort(hashes, kind="stable")
@@ -90,7 +90,7 @@ def _shared_windows(n_words: int, anchors, windows=None):
         period = _cover(n_words)[0]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for words in slices(batch.column(1).to_pylist()):
+            for words in slices(batch.column(1)):
                 at, hashes = _anchors(words, n_words)
                 hits = np.zeros(len(words.hash) + period + 1, dtype=np.int64)
                 hits[at[_marked(anchors.value, hashes)] + 1] = 1
@@ -116,7 +116,7 @@ def _without(n_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, copies = batch.column(2), batch.column(3).to_numpy(zero_copy_only=False)
-            for words in slices(batch.column(1).to_pylist()):
+            for words in slices(batch.column(1)):
                 n, count = len(words), len(words.hash)
                 listed = starts.slice(words.first, n)
                 lengths = np.array([0 if x is None else x for x in pa.compute.list_value_length(listed).to_pylist()], dtype=np.int64)

@@ -64,7 +64,7 @@ def features(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in slices(batch.column(1).to_pylist(), lower=True):
+        for words in slices(batch.column(1), lower=True):
             found, offsets = features(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(words.first, len(words)),
@@ -160,7 +160,7 @@ def with_score(docs: DataFrame, model: Linear, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = linear_scores(shipped.value)
         for batch in batches:
-            for words in slices(batch.column(1).to_pylist(), lower=True):
+            for words in slices(batch.column(1), lower=True):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.first, len(words)), pa.array(sigmoid(scores(words)[:, 0]))], names=["row", "score"])
 

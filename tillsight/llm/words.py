@@ -1,7 +1,7 @@
 """Words and shingles of many texts at once, as numpy arrays.
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13.
-Texts are handled in slices of a few megabytes, so memory does not depend on
+Texts are handled in slices of half a megabyte, so memory does not depend on
 the size of an Arrow batch; a single longer text forms its own slice.
 """
 
@@ -11,8 +11,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _random = np.random.default_rng(20240229)
@@ -92,15 +93,22 @@ class Words:
         return inside, rolled[inside]
 
 
-def slices(texts: list[str | None], lower: bool = False) -> Iterator[Words]:
+def each_text(column: pa.Array) -> Iterator[str]:
+    """The texts of an Arrow column, a few at a time in Python; null is empty."""
+    for low in range(0, len(column), 100):
+        for text in column.slice(low, 100).to_pylist():
+            yield text or ""
+
+
+def slices(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Split texts into words, slice by slice; null counts as empty.
 
     lower: hash words as if A to Z were a to z.
     """
     batch: list[bytes] = []
     first = size = 0
-    for i, text in enumerate(texts):
-        raw = (text or "").encode("utf-8", "surrogatepass")
+    for i, text in enumerate(each_text(column)):
+        raw = text.encode("utf-8", "surrogatepass")
         if batch and size + len(raw) > SLICE_BYTES:
             yield _split(batch, first, lower)
             batch, first, size = [], i, 0
