@@ -58,11 +58,12 @@ def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     """A linear classifier, fitted on about ``rows`` labelled texts.
 
     The labels only choose the voters' lexicon; the classifier learns from the
-    labels that the label model infers from the votes.
+    labels that the label model infers from the votes.  Without labelled rows,
+    no text will count as more toxic than another.
     """
     sample = Sample(sampled(labelled.filter(F.col(toxic).isNotNull()), key, rows), toxic, text)
     toxic_texts = sample.targets == 1
-    inferred = label_model(lexicon_votes(sample, toxic_texts))
+    inferred = label_model(lexicon_votes(sample, toxic_texts)) if len(sample) else np.zeros(0)
     sample.keep(sample.telling(inferred > 0.5, inferred <= 0.5))
     return Linear(sample.ids, sample.fit(lambda scores: sigmoid(scores) - inferred, rate=0.1, decay=0.1)[:, None])
 

@@ -98,6 +98,7 @@ def each_text(column: pa.Array) -> Iterator[str]:
     for low in range(0, len(column), 100):
         for text in column.slice(low, 100).to_pylist():
             yield text or ""
+    pa.default_memory_pool().release_unused()
 
 
 def slices(column: pa.Array, lower: bool = False) -> Iterator[Words]:
