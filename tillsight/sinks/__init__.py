@@ -60,6 +60,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     fs, root = _fs(spark, table)
     if not fs.exists(root):

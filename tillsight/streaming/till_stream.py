@@ -198,10 +198,13 @@ class TillStream:
 
 
 def _job(spark: SparkSession, data_dir: str, out_dir: str | None) -> TillStream:
-    """The stream over the purchases table of a data folder."""
-    name = table_path(data_dir, "purchases").rsplit("/", 1)[-1]
-    return TillStream(spark, data_dir.rstrip("/"), out_dir or work_dir(spark, "till_stream"),
-                      file_glob=name)
+    """The stream over the purchases table of a data folder, which is a file
+    or a folder of part files."""
+    table, base = table_path(data_dir, "purchases"), out_dir or work_dir(spark, "till_stream")
+    if sinks.is_folder(spark, table):
+        return TillStream(spark, table, base, file_glob="*.parquet")
+    folder, name = table.rsplit("/", 1)
+    return TillStream(spark, folder, base, file_glob=name)
 
 
 def stream_period_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
