@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import COUNT_DEC, MONEY_SQ, money, sample_std_from_moments, utc_month
 
+FINE_SQ = "decimal(38,11)"     # squares of six decimals
+
+
 def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=None,
                  amount_type: str | None = None):
     """Aggregate expressions for the moments kept in the cells.
 
     With ``sign`` (a +1/-1 column) the rows are added or withdrawn, which is
-    how change events roll up into the same moments.  Amounts are summed as
-    ``amount_type`` (default: money in cents).
+    how change events roll up into the same moments.  Both measures are summed as
+    ``amount_type`` (default: money in cents and whole quantities).
     """
     s = sign if sign is not None else F.lit(1)
     amt = money(amount) if amount_type is None else F.col(amount).try_cast(amount_type)
-    qty = F.col(quantity).cast(COUNT_DEC)
+    qty = F.col(quantity).cast(COUNT_DEC) if amount_type is None else F.col(quantity).try_cast(amount_type)
+    squares = MONEY_SQ if amount_type is None else FINE_SQ
 
     def present(c):
         return F.when(c.isNotNull(), s).otherwise(0)
@@ -39,7 +43,7 @@ def cell_moments(amount: str = "total_amount", quantity: str = "quantity", sign=
         F.sum(s).alias("n_lines"),
         F.sum(present(amt)).alias("amt_n"),
         F.sum(amt * s).alias("amt_sum"),
-        F.sum((amt * amt).cast(MONEY_SQ) * s).alias("amt_sq"),
+        F.sum((amt * amt).cast(squares) * s).alias("amt_sq"),
         F.sum(present(qty)).alias("qty_n"),
         F.sum(qty * s).alias("qty_sum"),
         F.sum(qty * qty * s).alias("qty_sq"),

@@ -53,15 +53,16 @@ def period_key(df: DataFrame, t: str | None) -> F.Column:
 
 
 def analysis_cells(df: DataFrame, roles: Roles, by: Sequence[str] = (),
-                   amount_type: str = "decimal(28,6)") -> DataFrame:
+                   amount_type: str = "decimal(19,6)") -> DataFrame:
     """Sales cells of any table: m1 plays ``total_amount``, m2 ``quantity``
     and c1 ``category``, so every model applies unchanged with ``by`` as the
     segment.  Without ``by`` the whole table is one segment, in a column
-    named ``segment``.  m1 is summed exactly as ``amount_type``."""
+    named ``segment``.  Both
+    measures are summed exactly as ``amount_type``."""
     if not by:
         df, by = df.withColumn("segment", F.lit("all")), ["segment"]
     m1 = F.col(roles.m1) if roles.m1 else F.lit(None).cast("double")
-    m2 = F.col(roles.m2).cast("decimal(38,0)") if roles.m2 else F.lit(None).cast("decimal(38,0)")
+    m2 = F.col(roles.m2) if roles.m2 else F.lit(None).cast("double")
     c1 = F.col(roles.c1).cast("string") if roles.c1 else F.lit(None).cast("string")
     staged = df.select(*by, m1.alias("total_amount"), m2.alias("quantity"), c1.alias("category"),
                        period_key(df, roles.t).alias("_period"))

@@ -15,7 +15,8 @@ RSS_SCHEMA = (
     "channel struct<item array<struct<title string, link string, pubDate string, "
     "source struct<_VALUE string, _url string>>>>, _corrupt_record string"
 )
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+               "ignoreSurroundingSpaces": "false"}
 DEFAULT_SOURCE = "Google News"
 
 
