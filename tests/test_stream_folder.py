@@ -1,8 +1,12 @@
-"""The till stream reads a purchases table stored as a folder of part files."""
+"""The till stream over part files and over deliveries that correct earlier ones."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tests.compare import duck, same_rows
 from tests.conftest import data_root
+from tillsight.plans import sql
 from tillsight.streaming import till_stream
 
 
@@ -12,3 +16,18 @@ def test_folder_and_file_give_the_same_totals(spark, tmp_path):
     one = till_stream.stream_period_totals(spark, data, f"{tmp_path}/one").collect()
     parts = till_stream.stream_period_totals(spark, f"{tmp_path}/data", f"{tmp_path}/parts").collect()
     assert one and sorted(map(str, one)) == sorted(map(str, parts))
+
+
+def test_moved_lines_leave_no_load_time_behind(spark, tmp_path):
+    """Deliveries by load time with a restart after each; on these tables some
+    corrections move the newest line of a group to another one."""
+    lines = spark.read.parquet(f"{data_root()}/odd/purchases.parquet").cache()
+    cuts = [None, *lines.selectExpr("percentile_approx(loaded_at, array(0.3, 0.7)) as c").first().c, None]
+    job = till_stream.TillStream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        part = lines if low is None else lines.where(F.col("loaded_at") > F.lit(low))
+        part = part if high is None else part.where(F.col("loaded_at") <= F.lit(high))
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        job.run_to_end()
+    expected = duck(f"{data_root()}/odd", sql.load("stream_period_totals"))
+    assert not same_rows(job.totals(), expected)

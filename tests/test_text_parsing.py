@@ -173,6 +173,27 @@ def test_csv_parsing(spark):
     assert cells.where("position = 1 and cell is null").count() == 1
 
 
+def test_quotes_count_only_where_they_open_a_field(spark):
+    # made-up cells: an inch mark, text behind a closing quote, a quote that never closes
+    text = 'a,b\n1,5" pipe\n2,"x, y"z\n3,"open\n4,last'
+    uploads = spark.createDataFrame([(1, text), (2, ""), (3, None)], "upload_id long, content string")
+    _, cells, counts = CSV.cells(uploads)
+    assert [r.cell for r in cells.where("position = 1").orderBy("row_no").collect()] == ['5" pipe', "x, yz", '"open', "last"]
+    assert [tuple(r) for r in counts.collect()] == [(1, 2, 4, 0)]
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    # a made-up reply
+    reply = """{"overall_outlook": 5, "confidence": "NaN", "summary": {"a": 1}, "key_insights": ["a", 3],
+        "product_predictions": [{"product": "Tea", "trend": true, "confidence": "85%", "predicted_change_percent": 3}]}"""
+    rows = spark.createDataFrame([(1, 1, "prediction", reply, None)],
+                                 "reply_id long, run_id long, kind string, reply string, error string")
+    got = R.parse_predictions(rows).first()
+    assert (got.status, got.outlook, got.confidence, got.summary) == ("ok", None, None, None)
+    assert (got.product, got.trend, got.product_confidence, got.predicted_change_percent) == ("Tea", None, None, 3.0)
+    assert got.n_insights == 2
+
+
 def test_html_to_text(spark):
     body = ("<html><head><style>p{color:red}</style></head><body><h1>Title</h1>"
             "<table><tr><td>a</td><td>b</td></tr></table><ul><li>one</li><li>two &amp; more</li></ul>"

@@ -48,6 +48,13 @@ def html_to_text(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text", body.alias("body_text"), cut.alias("truncated")))
 
 
+def with_mail_text(docs: DataFrame) -> DataFrame:
+    """Stored documents with ``text``, the plain text of their HTML body, and
+    ``body_text``, the mail body around it."""
+    body, cut = mail_body(F.col("text"), F.col("file_name"))
+    return docs.withColumn("text", html_text(F.col("body"))).withColumns({"body_text": body, "truncated": cut})
+
+
 def latest_documents(docs: DataFrame, order: list[str] | None = None,
                      keep: list[str] | None = None) -> DataFrame:
     """One row per file name: the write with the greatest ``order`` key

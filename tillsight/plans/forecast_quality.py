@@ -84,43 +84,22 @@ def trend_examples(cells: DataFrame) -> DataFrame:
 FEATURES = ["v0", "g0", "g1", "g2", "rel_hist", "rel_trail", "sold", "share", "log_v"]
 
 
-def _accuracy(df: DataFrame, pred: str = "predicted") -> float:
-    r = df.agg(F.avg(F.when(F.col(pred) == F.col("actual"), 1.0).otherwise(0.0))).collect()[0][0]
-    return float(r or 0.0)
-
-
 def category_trend_classifier(spark: SparkSession, data_dir: str, split: str = "2025-07",
                               seed: int = 7) -> DataFrame:
     """Random-forest trend calls for months from ``split`` on, trained on
-    earlier months.  A held-out slice of the training months compares the
-    forest with always calling the most frequent label; the better of the
-    two is used for the test months."""
-    ex = checkpointed(trend_examples(store_cells(spark, data_dir)))
-    train = ex.where(F.col("period") < split)
-    test = ex.where(F.col("period") >= split)
-    months = [r[0] for r in train.select("period").distinct().orderBy("period").collect()]
-    hold_from = months[int(len(months) * 0.75)] if len(months) >= 4 else split
-    fit_part, hold = train.where(F.col("period") < hold_from), train.where(F.col("period") >= hold_from)
-
-    def fit(df):
-        idx = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc")
-        vec = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-        rf = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, labelCol="label")
-        return Pipeline(stages=[idx, vec, rf]).fit(df)
-
-    def predict(model, df):
-        arr = F.array(*[F.lit(x) for x in model.stages[0].labels])
-        return model.transform(df).withColumn(
-            "predicted", F.element_at(arr, F.col("prediction").cast("int") + 1))
-
-    majority = train.groupBy("actual").count().orderBy(F.desc("count"), "actual").first()[0]
-    use_forest = True
-    if fit_part.take(1) and hold.take(1):
-        forest_acc = _accuracy(predict(fit(fit_part), hold))
-        base_acc = _accuracy(hold.withColumn("predicted", F.lit(majority)))
-        use_forest = forest_acc >= base_acc
-    if use_forest and train.take(1):
-        scored = predict(fit(train), test)
+    earlier months; without earlier months every call is 'stable'."""
+    examples = checkpointed(trend_examples(store_cells(spark, data_dir)))
+    train = examples.where(F.col("period") < split)
+    test = examples.where(F.col("period") >= split)
+    if train.isEmpty():
+        scored = test.withColumn("predicted", F.lit("stable"))
     else:
-        scored = test.withColumn("predicted", F.lit(majority))
+        index = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc")
+        vector = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+        forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, labelCol="label")
+        model = Pipeline(stages=[index, vector, forest]).fit(train)
+        labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
+        # Labels of the test months may be new to the indexer, so it is left out.
+        scored = model.stages[2].transform(model.stages[1].transform(test)).withColumn(
+            "predicted", F.element_at(labels, F.col("prediction").cast("int") + 1))
     return scored.select("store_id", "category", "period", "predicted", "actual")

@@ -272,7 +272,7 @@ def manager_report_mailing(spark: SparkSession, data_dir: str, out_dir: str | No
     cells = sinks.materialize(run_cells(t.purchases, t.analysis_runs), f"{base}/run_cells")
     rep = sinks.materialize(manager_reports(spark, t, cells, title), f"{base}/report_content")
     docs = D.latest_documents(rep, ["requested_at", "run_id"], ["subject", "body", "run_id"])
-    sinks.write_documents(docs, f"{base}/documents")
+    sinks.write_documents(D.with_mail_text(docs), f"{base}/documents")
     out = rep.select(
         "run_id", "subject", document_file_name(F.col("subject")).alias("file_name"), "outlook",
         "total_1", "total_2", "ratio", F.size("products").cast("int").alias("n_products"),

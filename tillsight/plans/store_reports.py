@@ -108,7 +108,7 @@ def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and month with sales, the sum of each measure."""
-    cells = store_cells(spark, data_dir, ())
+    cells = store_cells(spark, data_dir, (), reuse=True)
     axis = C.period_axis(cells, STORE)
     sums = C.rollup(cells.where(F.col("period").isNotNull()), ["store_id", "period"])
     j = axis.join(sums, ["store_id", "period"])
@@ -163,13 +163,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_period_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the zero-filled monthly total amount of every category (or one Overall series)."""
-    cells = store_cells(spark, data_dir)
+    cells = store_cells(spark, data_dir, reuse=True)
     return C.monthly_series(cells, STORE)
 
 
 def category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled Σm1 for every category and payment mode of a store."""
-    cells = store_cells(spark, data_dir, ("category", "payment_mode"))
+    cells = store_cells(spark, data_dir, ("category", "payment_mode"), reuse=True)
     sums = C.rollup(cells.where(F.col("category").isNotNull() & F.col("payment_mode").isNotNull()),
                     ["store_id", "category", "payment_mode"])
     cats = cells.where(F.col("category").isNotNull()).select("store_id", "category").distinct()
@@ -182,7 +182,7 @@ def category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and mean of Σm1 by category and by payment mode."""
-    cells = store_cells(spark, data_dir, ("category", "payment_mode"))
+    cells = store_cells(spark, data_dir, ("category", "payment_mode"), reuse=True)
     parts = []
     for dim in ("category", "payment_mode"):
         r = C.rollup(cells.where(F.col(dim).isNotNull()), ["store_id", dim])
@@ -249,12 +249,12 @@ def category_shares(spark, data_dir):
 
 def concentration_hhi(spark, data_dir):
     """Per store, the Herfindahl-Hirschman index of category shares and its band."""
-    return M.concentration_hhi(store_cells(spark, data_dir), STORE).drop("top_value", "top_share")
+    return M.concentration_hhi(store_cells(spark, data_dir, reuse=True), STORE).drop("top_value", "top_share")
 
 
 def dimension_concentration(spark, data_dir):
     """Concentration of Σm1 across categories and across payment modes."""
-    cells = store_cells(spark, data_dir, ("category", "payment_mode"))
+    cells = store_cells(spark, data_dir, ("category", "payment_mode"), reuse=True)
     parts = [M.concentration_hhi(cells, STORE, dim)
              .select("store_id", F.lit(dim).alias("dimension"),
                      F.col("n_categories").alias("n_values"), "hhi", "band", "top_value",
@@ -290,7 +290,7 @@ def risk_scores(spark, data_dir):
 
 def growth_rates(spark, data_dir):
     """Per store and category, month-over-month growth on the zero-filled monthly series."""
-    cells = store_cells(spark, data_dir)
+    cells = store_cells(spark, data_dir, reuse=True)
     return C.growth_rates(C.monthly_series(cells, STORE, overall_when_no_category=False), STORE)
 
 
@@ -314,22 +314,22 @@ def anomaly_feed(spark, data_dir):
 
 def moving_average(spark, data_dir):
     """Per store, the trailing three-month mean of monthly total amount."""
-    return M.moving_average(store_cells(spark, data_dir, ()), STORE)
+    return M.moving_average(store_cells(spark, data_dir, (), reuse=True), STORE)
 
 
 def trend_fit(spark, data_dir):
     """Per store, the least-squares line of monthly total amount and its trend label."""
-    return M.trend_fit(store_cells(spark, data_dir, ()), STORE)
+    return M.trend_fit(store_cells(spark, data_dir, (), reuse=True), STORE)
 
 
 def trend_fitted(spark, data_dir):
     """Per store and month, the fitted trend value and residual."""
-    return M.trend_fitted(store_cells(spark, data_dir, ()), STORE)
+    return M.trend_fitted(store_cells(spark, data_dir, (), reuse=True), STORE)
 
 
 def trend_forecast(spark, data_dir):
     """Per store, the trend extended a few months with a constant-width 95% band."""
-    return M.trend_forecast(M.trend_fit(store_cells(spark, data_dir, ()), STORE), STORE).drop("n")
+    return M.trend_forecast(M.trend_fit(store_cells(spark, data_dir, (), reuse=True), STORE), STORE).drop("n")
 
 
 def forecast_series(spark, data_dir):
@@ -339,12 +339,12 @@ def forecast_series(spark, data_dir):
 
 def period_comparison(spark, data_dir):
     """Per store and category, total amount in the first and second half of its months."""
-    return M.period_comparison(store_cells(spark, data_dir), STORE)
+    return M.period_comparison(store_cells(spark, data_dir, reuse=True), STORE)
 
 
 def period_comparison_overall(spark, data_dir):
     """Chain-wide total amount in the first and second half of all months."""
-    cells = store_cells(spark, data_dir, ())
+    cells = store_cells(spark, data_dir, (), reuse=True)
     chain = C.rollup(cells, ["period"])
     return M.period_comparison(chain, (), overall=True)
 
@@ -405,7 +405,7 @@ def store_concentration_ranking(spark, data_dir):
     dimension, not over lines.
     """
     t = Tables(spark, data_dir)
-    hhi = M.concentration_hhi(store_cells(spark, data_dir), STORE)
+    hhi = M.concentration_hhi(store_cells(spark, data_dir, reuse=True), STORE)
     stores = t.stores.select("store_id", "store_name", "region")
     j = hhi.join(stores, "store_id", "left")
     overall = Window.orderBy(F.col("hhi").desc(), F.col("store_id"))
@@ -433,7 +433,7 @@ def region_risk_scores(spark, data_dir):
     model with the region as the segment (stores not in the store table
     are left out)."""
     t = Tables(spark, data_dir)
-    regional = store_cells(spark, data_dir).join(t.stores.select("store_id", "region"), "store_id")
+    regional = store_cells(spark, data_dir, reuse=True).join(t.stores.select("store_id", "region"), "store_id")
     rcells = C.rollup(regional.drop("store_id"), ["region", "category", "period"])
     return M.risk_scores(rcells, ("region",))
 
@@ -457,27 +457,19 @@ def approx_numeric_summary(spark, data_dir, accuracy: int = 10000):
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_customer_counts(spark, data_dir, rsd: float = 0.01, exact_below: int = 2000):
-    """Per store and month: exact lines and distinct customers, estimated
-    with a HyperLogLog sketch.
+def approx_customer_counts(spark, data_dir, log2_size: int = 14):
+    """Per store and month: exact lines and the estimated number of distinct
+    customers.
 
-    A sketch can merge two of a handful of values (4 customers reported as
-    3), so groups whose estimate is under ``exact_below`` are counted
-    exactly from their distinct (store, month, customer) keys; above it the
-    sketch's relative error is far inside 5%.  Only the small groups take
-    the exact pass, so its cost stays bounded."""
+    A sketch of ``2 ** log2_size`` cells has a standard error under 1% and
+    keeps the hashes themselves while they are few, so small groups come out
+    exact.  Sketches are built before the shuffle and merged after it."""
     lines = with_period(store_lines(spark, data_dir, ["store_id", "customer_id", "sold_at"])) \
         .where(F.col("period").isNotNull())
-    est = lines.groupBy("store_id", "period").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("store_id", "period")
-    exact = (lines.where(F.col("customer_id").isNotNull()).join(small, ["store_id", "period"], "left_semi")
-             .select("store_id", "period", "customer_id").distinct()
-             .groupBy("store_id", "period").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, ["store_id", "period"], "left")
-            .select("store_id", "period", "lines",
-                    F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("bigint").alias("customers")))
+    found = lines.groupBy("store_id", "period").agg(
+        F.count(F.lit(1)).alias("lines"), F.hll_sketch_agg("customer_id", log2_size).alias("_sketch"))
+    return found.select("store_id", "period", "lines",
+                        F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("customers"))
 
 
 def news_search_terms(spark, data_dir, k: int = 5, fallback: str = "business market"):

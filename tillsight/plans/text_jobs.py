@@ -168,7 +168,7 @@ def supplier_alert_mailing(spark: SparkSession, data_dir: str, out_dir: str | No
     keep = ["subject", "run_id", "reply_id", "product", "action", "change", "confidence", "body"]
     store = D.latest_documents(docs, ["received_at", "reply_id", "product_no"], keep)
     base = out_dir or work_dir(spark, "supplier_alert_mailing")
-    sinks.write_documents(store.select("file_name", "subject", "body"), f"{base}/documents")
+    sinks.write_documents(D.with_mail_text(store.select("file_name", "subject", "body")), f"{base}/documents")
     table = store.drop("body")
     sinks.write_table(table, f"{base}/alerts")
     return spark.read.parquet(f"{base}/alerts")

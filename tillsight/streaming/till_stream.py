@@ -10,8 +10,10 @@ Design:
   withdrawn and the new one added; a copy or an older version emits
   nothing.  Late lines simply count in the month they were sold.
 * Each micro-batch of change rows is summed per (store, category, month)
-  and merged into the totals table, which is written as a new version
-  numbered by the batch id.  Re-running a batch after a failure rewrites
+  and load time and merged into the table of loads; the totals table rolls
+  it up.  So when a correction moves the newest line out of a group, the
+  group's last load time falls back to that of its remaining lines.  Both
+  are written as a new version numbered by the batch id.  Re-running a batch after a failure rewrites
   the same version from the same previous one, and the stream's
   checkpoint holds the offsets and the per-purchase state, so a restart
   neither loses nor double counts a line.
@@ -41,6 +43,8 @@ STATE_SCHEMA = ("loaded_us long, store_id long, category string, period string,
                 "quantity long, amount_cents long")
 CHANGE_SCHEMA = ("store_id long, category string, period string, d_lines long, "
                  "d_quantity long, d_amount_cents long, loaded_us long")
+LOADS_SCHEMA = ("store_id bigint, category string, period string, loaded_us bigint, "
+                "lines bigint, quantity bigint, amount_cents bigint")
 TOTALS_SCHEMA = ("store_id bigint, category string, period string, lines bigint, "
                  "quantity bigint, amount_cents bigint, last_loaded_us bigint")
 
@@ -66,7 +70,7 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     if old is not None:
         out.append({"store_id": old[1], "category": old[2], "period": old[3], "d_lines": -1,
                     "d_quantity": -(old[4] or 0), "d_amount_cents": -(old[5] or 0),
-                    "loaded_us": None})
+                    "loaded_us": old[0]})
     q = None if pd.isna(newest["quantity"]) else int(newest["quantity"])
     a = None if pd.isna(newest["amount_cents"]) else int(newest["amount_cents"])
     cat = None if pd.isna(newest["category"]) else newest["category"]
@@ -90,26 +94,24 @@ def change_stream(lines: DataFrame) -> DataFrame:
 
 
 def merge_changes(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Totals after adding one batch of change rows; groups left with no
-    line disappear."""
-    keys = ["store_id", "category", "period"]
-    delta = (changes.where(F.col("period").isNotNull())
-             .groupBy(*keys).agg(F.sum("d_lines").alias("lines"),
-                                 F.sum("d_quantity").alias("quantity"),
-                                 F.sum("d_amount_cents").alias("amount_cents"),
-                                 F.max("loaded_us").alias("last_loaded_us")))
-    if previous is None:
-        merged = delta
-    else:
-        both = previous.unionByName(delta)
-        merged = both.groupBy(*[F.col(k) for k in keys]).agg(
-            F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"),
-            F.sum("amount_cents").alias("amount_cents"),
-            F.max("last_loaded_us").alias("last_loaded_us"))
-    return merged.where(F.col("lines") > 0).select(
-        F.col("store_id").cast("bigint"), "category", "period", F.col("lines").cast("bigint"),
-        F.col("quantity").cast("bigint"), F.col("amount_cents").cast("bigint"),
-        F.col("last_loaded_us").cast("bigint"))
+    """Sums per group and load time after adding one batch of change rows;
+    load times left with no line disappear."""
+    rows = changes.where(F.col("period").isNotNull()).select(
+        "store_id", "category", "period", "loaded_us", F.col("d_lines").alias("lines"),
+        F.col("d_quantity").alias("quantity"), F.col("d_amount_cents").alias("amount_cents"))
+    if previous is not None:
+        rows = previous.unionByName(rows)
+    return (rows.groupBy("store_id", "category", "period", "loaded_us")
+            .agg(*[F.sum(c).alias(c) for c in ("lines", "quantity", "amount_cents")])
+            .where(F.col("lines") > 0))
+
+
+def totals_of_loads(loads: DataFrame) -> DataFrame:
+    """Monthly totals per store and category; the last load time is that of
+    the lines that still count."""
+    return loads.groupBy("store_id", "category", "period").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "quantity", "amount_cents")],
+        F.max("loaded_us").alias("last_loaded_us"))
 
 
 def growth_flags(totals: DataFrame, threshold: float = 25.0, high: float = 40.0) -> DataFrame:
@@ -137,8 +139,8 @@ class TillStream:
     """A restartable streaming job over the till line files in the folder
     ``source`` whose names match ``file_glob``.
 
-    ``base`` holds the stream checkpoint and the two output tables
-    (``totals`` and ``flags``), each a folder of versions numbered by batch.
+    ``base`` holds the stream checkpoint, the table of ``loads`` and the two
+    output tables (``totals`` and ``flags``), each a folder of versions numbered by batch.
     """
 
     def __init__(self, spark: SparkSession, source: str, base: str, file_glob: str = "*.parquet",
@@ -147,6 +149,10 @@ class TillStream:
         self.file_glob = file_glob
         self.max_files = max_files_per_trigger
 
+    @property
+    def loads_table(self) -> str:
+        return f"{self.base}/loads"
+
     @property
     def totals_table(self) -> str:
         return f"{self.base}/totals"
@@ -157,11 +163,11 @@ class TillStream:
 
     def _batch(self, changes: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        prev = sinks.read_latest(self.spark, self.totals_table, TOTALS_SCHEMA, below=version)
-        merged = merge_changes(prev, changes)
-        sinks.write_version(merged, self.totals_table, version)
-        totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(
-            sinks.version_path(self.totals_table, version))
+        previous = sinks.read_latest(self.spark, self.loads_table, LOADS_SCHEMA, below=version)
+        sinks.write_version(merge_changes(previous, changes), self.loads_table, version)
+        loads = self.spark.read.schema(LOADS_SCHEMA).parquet(sinks.version_path(self.loads_table, version))
+        sinks.write_version(totals_of_loads(loads), self.totals_table, version)
+        totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(sinks.version_path(self.totals_table, version))
         sinks.write_version(growth_flags(totals), self.flags_table, version)
 
     def start(self, available_now: bool = True):
