@@ -86,9 +86,15 @@ def test_run_reports_and_mailings(spark):
         assert abs(r.total_1 - cur.total_amount.sum()) < 1e-6
 
 
-def test_alert_mailing_winners(spark):
+def test_alert_mailing_winners(spark, tmp_path):
     d = odd()
-    out = text_jobs.supplier_alert_mailing(spark, d).toPandas()
+    out = text_jobs.supplier_alert_mailing(spark, d, str(tmp_path)).toPandas()
+    stored = {r.file_name: r for r in spark.read.parquet(f"{tmp_path}/documents").collect()}
+    assert set(stored) == set(out.file_name)
+    for r in out.itertuples():
+        text = stored[r.file_name].text
+        assert r.product in text and r.action in text and f"{r.change:+.1f}%" in text and "<" not in text
+        assert r.file_name in stored[r.file_name].body_text or stored[r.file_name].truncated
     alerts = text_jobs.supplier_alerts(spark, d).toPandas()
     replies = pdf(d, "model_replies")
     newest = (replies[replies.kind == "prediction"].sort_values(["received_at", "reply_id"])
