@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.rows import hand_over_few_texts
 from tillsight.llm.words import each_text
 from tillsight.session import checkpointed
 
@@ -102,6 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     Null and empty texts are just the end id.  Repeated rows and rows without
     a key are packed like any others.
     """
+    hand_over_few_texts(docs)
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
     small = load_encoder(spec).n_vocab <= 1 << 16 and end_id < 1 << 16

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.llm.rows import hand_over_few_texts
 from tillsight.llm.words import Words, mix, slices
 from tillsight.session import checkpointed
 
@@ -174,6 +175,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     take nothing from others.  Rows that repeat a key count as one document,
     and lose words at the same places.
     """
+    hand_over_few_texts(docs)
     context = docs.sparkSession.sparkContext
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null and text is not null")
     digests = checkpointed(narrow.select("id", F.md5(F.col("text").cast("binary")).alias("digest")))

@@ -11,6 +11,18 @@ from pyspark.sql import types as T
 
 Compute = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1_000
+
+
+def hand_over_few_texts(table: DataFrame) -> None:
+    """Lower the session's Arrow batch size, if it is larger, to a number of
+    rows whose whole texts fit in memory several times over: Spark and its
+    Python worker both hold a batch, and its result, at once."""
+    conf = table.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+
 
 def with_computed(table: DataFrame, inputs: list, added: str, compute: Compute) -> DataFrame:
     """``table`` with the columns of the schema text ``added``.
@@ -19,6 +31,7 @@ def with_computed(table: DataFrame, inputs: list, added: str, compute: Compute)
     the ``inputs``; it yields that column and the added ones.  Added columns
     replace columns of the same names.
     """
+    hand_over_few_texts(table)
     whole = table.select(F.struct(*[table[f"`{c}`"] for c in table.columns]).alias("row"), *inputs)
     fields = T.StructType.fromDDL(added)
     schema = T.StructType([T.StructField("row", whole.schema["row"].dataType), *fields])
