@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,11 +54,21 @@ def _anchor_ranges(n_words: int):
     return run
 
 
+def _cells(table: DataFrame, column: str, bits: int) -> DataFrame:
+    """A bitmap that marks the top ``bits`` bits of each value, as rows of its
+    64-bit cells: 2 ** (bits - 6) rows at most."""
+    return (table.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("cell"))
+            .agg(F.bit_or(_mark(column, bits)).alias("marks")))
+
+
+def _mark(column: str, bits: int) -> Column:
+    """The bit of a value in its cell."""
+    return F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")
+
+
 def _bitmap(table: DataFrame, column: str, bits: int) -> np.ndarray:
-    """A bitmap of fixed size that marks the top ``bits`` bits of each value."""
-    cells = (table.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("cell"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")).alias("marks"))
-             .toArrow())
+    """The same bitmap as one array, of fixed size."""
+    cells = _cells(table, column, bits).toArrow()
     bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
     bitmap[cells["cell"].to_numpy()] = cells["marks"].to_numpy().view(np.uint64)
     return bitmap
@@ -74,14 +83,11 @@ def _marked(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _parted(docs: DataFrame, ids: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
     """``docs`` in two parts: surely none of ``ids``, and all of them with a few
     others.  Only the second has to be shuffled to meet a table keyed by id."""
-    shipped = docs.sparkSession.sparkContext.broadcast(_bitmap(ids.select(F.xxhash64("id").alias("hash")), "hash", bits))
-
-    @F.pandas_udf("boolean")
-    def marked(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_marked(shipped.value, hashes.to_numpy().view(np.uint64)))
-
-    hit = marked(F.xxhash64("id"))
-    return docs.filter(~hit), docs.filter(hit)
+    cells = F.broadcast(_cells(ids.select(F.xxhash64("id").alias("hash")), "hash", bits))  # of bounded size
+    hashed = docs.withColumns({"hash": F.xxhash64("id"), "cell": F.shiftrightunsigned(F.xxhash64("id"), 70 - bits)})
+    looked_up = hashed.join(cells, "cell", "left")
+    hit = F.coalesce(F.col("marks").bitwiseAND(_mark("hash", bits)) != 0, F.lit(False))
+    return looked_up.filter(~hit).select(docs.columns), looked_up.filter(hit).select(docs.columns)
 
 
 def _shared_windows(n_words: int, anchors, windows=None):
