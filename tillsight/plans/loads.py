@@ -75,14 +75,17 @@ def validate_lines(purchases: DataFrame, stores: DataFrame, items: DataFrame) ->
 def purchases_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean current lines and a quarantine table of failed lines.
 
-    The clean table is partitioned by sale month so that later reads of a
-    period prune files.  Returns every kept line with its status.
+    The lines are checked once and stored (``checked_lines``); both tables
+    are written from there.  The clean table is partitioned by sale month so
+    that later reads of a period prune files; its lines are grouped by month
+    first, large months in several parts, so a month has few files.  Returns
+    every kept line with its status.
     """
     t = Tables(spark, data_dir)
-    checked = validate_lines(t.purchases, t.stores, t.stock_items)
     base = out_dir or work_dir(spark, "purchases_clean_load")
-    sinks.write_table(checked.where(F.col("status") == "clean"), f"{base}/current_lines",
-                      partition_by=["period"])
+    checked = sinks.materialize(validate_lines(t.purchases, t.stores, t.stock_items), f"{base}/checked_lines")
+    sinks.write_table(checked.where(F.col("status") == "clean").hint("rebalance", "period"),
+                      f"{base}/current_lines", partition_by=["period"])
     sinks.write_table(checked.where(F.col("status") != "clean"), f"{base}/quarantine")
     clean = spark.read.parquet(f"{base}/current_lines")
     bad = spark.read.parquet(f"{base}/quarantine")
