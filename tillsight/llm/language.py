@@ -4,6 +4,10 @@ Each language has an interpolated Kneser-Ney model over runs of four
 characters.  Texts are folded first: letters to lower case, all else to single
 blanks.  Four UTF-16 units fill one 64-bit number, which serves as the key of
 the sorted arrays that hold the models.
+
+All that tells a gram's chance shares its two middle characters, but for the
+chances of pairs and single characters.  So the models are cut into parts by
+these two, as many as the number of grams asks for; a worker holds one at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +30,7 @@ from tillsight.llm.words import distinct, each_text
 ORDER = 4
 SLICE_CHARACTERS = 300_000
 FLUSH_GRAMS = 500_000
+PART_CHANCES = 12_000_000     # grams times languages in a part of the models, about 25 bytes each
 LENGTHS = (20, 100, 500)      # texts are calibrated against texts of like length
 _START, _BLANK = 0xFFFF, 32
 
@@ -97,21 +104,30 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
 
 
+# What the parts are ordered by: a gram's third character, then its second.
+_PLACE = "shiftleft(shiftrightunsigned(gram, 16) & 65535L, 16) | (shiftrightunsigned(gram, 32) & 65535L)"
+
+
+def _places(found: np.ndarray) -> np.ndarray:
+    low = np.uint64(0xFFFF)
+    return (found >> np.uint64(16) & low) << np.uint64(16) | (found >> np.uint64(32) & low)
+
+
 @dataclass
-class LanguageModel:
+class _Part:
     """Log2 probabilities of all languages, by gram; index 0 has single characters."""
 
-    languages: list[str]
     keys: list[np.ndarray]
     chances: list[np.ndarray]
     contexts: list[np.ndarray]
     weights: list[np.ndarray]      # what a context leaves to the next shorter gram
     unseen: np.ndarray             # of a character that no language has
-    limits: np.ndarray | None = None
 
     def bits(self, found: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each gram's last character."""
@@ -123,7 +139,7 @@ class LanguageModel:
         return self._distinct_bits(found[order[fresh]])[place]
 
     def _distinct_bits(self, found: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(found), len(self.languages)), dtype=np.float32)
+        out = np.zeros((len(found), len(self.unseen)), dtype=np.float32)
         rest = np.arange(len(found))
         for n in range(ORDER, 0, -1):
             gram = found[rest] & np.uint64((1 << (16 * n)) - 1)
@@ -139,13 +155,32 @@ class LanguageModel:
         return out
 
 
-def _kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-    languages = sorted(counts)
-    k = len(languages)
-    levels: list[list[tuple[np.ndarray, np.ndarray]]] = [[counts[x] for x in languages]]
-    for n in range(ORDER - 1, 0, -1):  # shorter grams count the different characters ahead of them
-        levels.insert(0, [np.unique(keys & np.uint64((1 << (16 * n)) - 1), return_counts=True) for keys, _ in levels[0]])
-    model = LanguageModel(languages, [], [], [], [], np.zeros(k))
+@dataclass
+class LanguageModel:
+    """The models of all languages, in parts that the workers fetch."""
+
+    languages: list[str]
+    starts: np.ndarray             # the first place of each part
+    parts: list[Broadcast]
+    limits: np.ndarray | None = None
+
+    def bits(self, found: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for each gram's last character."""
+        out = np.zeros((len(found), len(self.languages)), dtype=np.float32)
+        part = np.searchsorted(self.starts, _places(found), side="right") - 1
+        for i, shipped in enumerate(self.parts):
+            own = np.flatnonzero(part == i)
+            if len(own):
+                out[own] = _Part(**shipped.value).bits(found[own])
+            if len(self.parts) > 1:     # it stays on disk, to be read again
+                vars(shipped).pop("_value", None)
+        return out
+
+
+def _kneser_ney(levels: list[list[tuple[np.ndarray, np.ndarray]]], discounts: np.ndarray) -> _Part:
+    """levels: grams and their counts, for each length and language."""
+    k = len(levels[0])
+    model = _Part([], [], [], [], np.zeros(k))
     lower_keys, lower = np.zeros(1, dtype=np.uint64), np.zeros((1, k))
     alphabet = len(distinct(np.concatenate([keys for keys, _ in levels[0]]))) + 1
     lower[:] = 1 / alphabet
@@ -154,8 +189,7 @@ def _kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMod
         contexts = distinct(keys >> np.uint64(16))
         seen, weight = np.zeros((len(keys), k)), np.ones((len(contexts), k))
         for j, (own, count) in enumerate(level):
-            once, twice = np.count_nonzero(count == 1), np.count_nonzero(count == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+            discount = discounts[n - 1, j]
             at = np.searchsorted(contexts, own >> np.uint64(16))
             total = np.bincount(at, count, len(contexts))
             kinds = np.bincount(at, minlength=len(contexts))
@@ -173,9 +207,8 @@ def _kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMod
     return model
 
 
-def _score(shipped):
+def _score(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LanguageModel(**shipped.value)
         names = np.array([*model.languages, "und"], dtype=object)
         for batch in batches:
             for first, offsets, found, letters in grams(batch.column(1)):
@@ -206,32 +239,64 @@ def _score(shipped):
 ADDED = "language string, language_score double, cross_entropy double, n_characters long, rejected boolean"
 
 
+def _levels(counted: DataFrame) -> list[DataFrame]:
+    """``language, gram, n`` for grams of one character up to ``ORDER``."""
+    levels = [counted.persist()]
+    for n in range(ORDER - 1, 0, -1):  # shorter grams count the different characters ahead of them
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << (16 * n)) - 1))
+        levels.insert(0, levels[0].groupBy("language", shorter.alias("gram")).agg(F.count("*").alias("n")).persist())
+    return levels
+
+
+def _part(levels: list[DataFrame], languages: list[str], discounts: np.ndarray, low: int, high: int) -> _Part:
+    """The part for the places from ``low`` to below ``high``."""
+    chosen = []
+    for n, level in enumerate(levels, 1):
+        first = low if n > 2 else low >> 16 << 16 if n == 2 else 0      # pairs have no second character, single ones no place
+        chosen.append(level.filter((F.expr(_PLACE) >= first) & (F.expr(_PLACE) < high)).toArrow())
+    arrays = []
+    for table in chosen:
+        owner = pc.index_in(table["language"], value_set=pa.array(languages, pa.string())).to_numpy()
+        keys, counts = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        order = np.argsort(keys)
+        owner, keys, counts = owner[order], keys[order], counts[order]
+        arrays.append([(keys[owner == j], counts[owner == j]) for j in range(len(languages))])
+    return _kneser_ney(arrays, discounts)
+
+
 def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                         most_grams: int = 3_000_000, calibration_rows: int = 4_000) -> LanguageModel:
-    """Fit a model for each value of ``lang``, from every labelled text.
+                         part_chances: int = PART_CHANCES, calibration_rows: int = 4_000) -> LanguageModel:
+    """Fit a model for each value of ``lang``, from every gram of every labelled text.
 
-    Where the languages have more than ``most_grams`` different grams, the
-    rarest are left out, which bounds the model at about 100 bytes a gram with
-    four languages.  Up to ``calibration_rows`` texts set the limits beyond which a
+    A part of the models holds about ``part_chances`` grams times languages;
+    their number grows with the grams, and the results don't depend on it.
+    Up to ``calibration_rows`` texts set the limits beyond which a
     text is rejected: the highest cross-entropy among labelled texts of like
     length or longer, and a half more.  Rows without text or language are ignored.  With nothing to learn
     from, all texts will be ``und``, and those with letters not rejected.
     """
     labelled = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
-    counted = (labelled.select("lang", "text").mapInArrow(_count, "language string, gram long, n long")
-               .groupBy("language", "gram").agg(F.sum("n").alias("n"))).persist()
-    kinds = {r["size"]: r["count"] for r in counted.groupBy(F.floor(F.log2("n")).alias("size")).count().collect()}
-    least = 0
-    while sum(n for size, n in kinds.items() if size >= least) > most_grams:
-        least += 1
-    table = counted.filter(F.col("n") >= 1 << least).toArrow()
-    counted.unpersist()
-    if not len(table):
-        return LanguageModel([], [], [], [], [], np.zeros(0))
-    names, keys, counts = np.array(table["language"].to_pylist(), dtype=object), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    names, keys, counts = names[order], keys[order], counts[order]
-    model = _kneser_ney({x: (keys[names == x], counts[names == x]) for x in set(names)})
+    levels = _levels(labelled.select("lang", "text").mapInArrow(_count, "language string, gram long, n long")
+                     .groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    sizes = [{r["language"]: r for r in level.groupBy("language").agg(
+        F.count("*").alias("grams"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()}
+        for level in reversed(levels)][::-1]
+    languages = sorted(sizes[0])
+    discounts = np.array([[r["once"] / (r["once"] + 2 * r["twice"]) if r["once"] and r["twice"] else 0.5
+                           for r in map(level.get, languages)] for level in sizes])
+    n_parts = -(-sum(r["grams"] for r in sizes[-1].values()) * len(languages) // part_chances)
+    starts = [0]
+    if n_parts > 1:
+        cuts = levels[-1].select(F.expr(_PLACE).alias("place")).approxQuantile("place", [i / n_parts for i in range(1, n_parts)], 0.1 / n_parts)
+        starts = sorted({0, *map(int, cuts)})
+    context = labelled.sparkSession.sparkContext
+    parts = [context.broadcast(vars(_part(levels, languages, discounts, low, high)))
+             for low, high in zip(starts, [*starts[1:], 1 << 32], strict=True) if languages]
+    for level in levels:
+        level.unpersist()
+    model = LanguageModel(languages, np.array(starts, dtype=np.uint64), parts)
+    if not languages:
+        return model
     lengths = F.lit(0)
     for length in LENGTHS:
         lengths = lengths + (F.col("n_characters") >= length).cast("int")
@@ -250,5 +315,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     texts of like length.  Texts that are null or have no letter are ``und``,
     rejected, with a score of 0.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
-    return with_computed(docs, [F.col(text).alias("text")], ADDED, _score(shipped))
+    return with_computed(docs, [F.col(text).alias("text")], ADDED, _score(model))
