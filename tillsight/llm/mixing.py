@@ -18,18 +18,36 @@ GRAIN = 100     # posteriors are told apart to a hundredth
 
 
 def train_domains(labelled: DataFrame, domain: str, key: str = "doc_id", text: str = "text",
-                  rows: int = 8_000) -> tuple[list[str], Linear]:
-    """The values of ``domain`` and a classifier with a class for each, fitted on about ``rows`` texts.  Rows without a domain are ignored."""
-    sample = Sample(sampled(labelled.filter(F.col(domain).isNotNull()), key, rows), domain, text)
-    domains = sorted(set(sample.targets))
+                  rows: int = 8_000, least_rows: int = 100) -> tuple[list[str], Linear]:
+    """The values of ``domain`` and a classifier with a class for each.
+
+    It is fitted on about ``rows`` texts, and on about ``least_rows`` of each
+    domain, or all that it has; the constants make up for the uneven draw.
+    Rows without a domain, or without a word, are ignored.
+    """
+    labelled = labelled.filter(F.col(domain).isNotNull() & F.col(text).rlike(r"[^\x20\x09-\x0D]"))
+    sizes = {r["domain"]: r["count"] for r in labelled.groupBy(F.col(domain).alias("domain")).count().collect()}
+    domains, total = sorted(sizes), sum(sizes.values())
     if not domains:
-        raise ValueError(f"no row has a value in {domain}")
+        raise ValueError(f"no text has a value in {domain}")
+    drawn = F.lit(min(1.0, rows / total))
+    small = {name: min(1.0, least_rows / n) for name, n in sizes.items() if least_rows / n > rows / total}
+    if small:
+        shares = F.create_map(*[F.lit(x) for pair in small.items() for x in pair])
+        drawn = F.coalesce(F.try_element_at(shares, F.col(domain)), drawn)
+    luck = F.pmod(F.xxhash64(F.lit("sample"), F.col(key), F.col(text)), F.lit(1_000_000))
+    sample = Sample(labelled.filter(luck < drawn * 1_000_000), domain, text)
     told = np.zeros(len(sample.ids), dtype=bool)
     for name in domains:
         told |= sample.telling(sample.targets == name, sample.targets != name, least=6)
     sample.keep(told)
     columns = [sample.fit(lambda scores, own=(sample.targets == name): sigmoid(scores) - own, steps=60, rate=0.1, decay=0.1) for name in domains]
-    return domains, Linear(sample.ids, np.stack(columns, axis=1))
+    weights = np.stack(columns, axis=1)
+    for k, name in enumerate(domains):
+        own = np.count_nonzero(sample.targets == name)
+        if 0 < own < len(sample):
+            weights[-1, k] += np.log(sizes[name] / (total - sizes[name]) * (len(sample) - own) / own)
+    return domains, Linear(sample.ids, weights)
 
 
 def _posteriors(shipped):
