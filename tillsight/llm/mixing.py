@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.rows import sampled, with_computed
+from tillsight.llm.rows import with_computed
 from tillsight.llm.text_features import Linear, Sample, linear_scores, sigmoid
 from tillsight.llm.words import slices
 from tillsight.session import checkpointed
@@ -50,17 +50,22 @@ def train_domains(labelled: DataFrame, domain: str, key: str = "doc_id", text: s
     return domains, Linear(sample.ids, weights)
 
 
-def _posteriors(shipped):
+def _posteriors(shipped, expected: bool = False):
+    """Words and membership of each text; with ``expected``, also the words
+    that each domain can expect of it, by chances that aren't rounded."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = linear_scores(shipped.value)
         for batch in batches:
             for words in slices(batch.column(1), lower=True):
                 chance = sigmoid(scores(words)) + 1e-9
-                grains = np.rint(GRAIN * chance / chance.sum(axis=1, keepdims=True)).astype(np.int32)
-                n, k = grains.shape
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.first, n), pa.array(words.counts()),
-                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * k, grains.ravel())], names=["row", "n_tokens", "membership"])
+                chance /= chance.sum(axis=1, keepdims=True)
+                n, k = chance.shape
+                offsets = np.arange(n + 1, dtype=np.int32) * k
+                columns = {"row": batch.column(0).slice(words.first, n), "n_tokens": pa.array(words.counts()),
+                           "membership": pa.ListArray.from_arrays(offsets, np.rint(GRAIN * chance).astype(np.int32).ravel())}
+                if expected:
+                    columns["expected"] = pa.ListArray.from_arrays(offsets, (chance * words.counts()[:, None]).ravel())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
     return run
 
 
@@ -77,7 +82,7 @@ def fit_rates(groups: DataFrame, targets: list[float], least: float = 0.0, steps
               close: float = 1e-3) -> list[list[float]]:
     """Steps of projected gradient descent towards the targets.
 
-    groups: ``n_tokens`` of each ``membership``.  Minimises the squared differences
+    groups: the tokens ``expected`` for each domain, by ``membership``.  Minimises the squared differences
     between the expected tokens of each domain and its target, in units of the
     domain's own size, over document rates of ``least`` or more.  Documents of
     equal membership move alike, so each step is one sum over that table.
@@ -85,14 +90,14 @@ def fit_rates(groups: DataFrame, targets: list[float], least: float = 0.0, steps
     taken: list[list[float]] = []
     size: np.ndarray | None = None
     while len(taken) < steps:
-        rated = groups.withColumn("tokens", F.col("n_tokens") * _moved("membership", taken, least))
-        row = rated.agg(*[F.sum(F.col("tokens") * F.col("membership")[k] / GRAIN) for k in range(len(targets))]).first()
+        rated = groups.withColumn("rate", _moved("membership", taken, least))
+        row = rated.agg(*[F.sum(F.col("rate") * F.col("expected")[k]) for k in range(len(targets))]).first()
         sums = np.array([x or 0.0 for x in row])
         if size is None:
-            size = np.maximum(sums, 1.0) / max(1.0, least)
-            total = sums.sum() / max(1.0, least)
+            present = sums / max(1.0, least)
+            size, total = np.maximum(present, 1.0), present.sum()
             if least > 0:   # the smallest total at which no domain has to shrink
-                total *= max(s * least / (total * t) for s, t in zip(size, targets, strict=True) if t > 0)
+                total = max((s * least / t for s, t in zip(present, targets, strict=True) if t > 0 and s >= 1), default=total)
             goal = total * np.array(targets)
         gap = (sums - goal) / size
         if np.abs(sums - goal).max() <= close * max(total, 1.0):
@@ -111,21 +116,26 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, domain: str, targets: dict
     ``domain``) tells how far each document belongs to each domain.  Rates are
     fitted so that the domains' expected tokens reach ``targets``, shares that
     sum to 1; by default their present shares to the power 1 - ``evenness``,
-    rescaled.  ``copies`` is the rate rounded up or down by a hash of the key.
+    rescaled, and none for domains that expect less than one token.  ``copies`` is the rate rounded up or down by a hash of the key.
 
     least: smallest rate of any document; with 1, none is lost, and small
     domains are repeated instead.  Null and empty texts weigh nothing.
     """
     domains, model = train_domains(labelled, domain, key, text)
     if targets and set(targets) - set(domains):
-        raise ValueError(f"no labelled row has the domains {sorted(set(targets) - set(domains))}")
+        raise ValueError(f"no labelled text with a word has the domains {sorted(set(targets) - set(domains))}")
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
     members = with_computed(docs, [F.col(text).alias("text")], "n_tokens long, membership array<int>", _posteriors(shipped))
-    groups = checkpointed(members.groupBy("membership").agg(F.sum("n_tokens").cast("double").alias("n_tokens")))
+    each = range(len(domains))
+    groups = checkpointed(
+        docs.select(F.lit(0).alias("row"), F.col(text).alias("text"))
+        .mapInArrow(_posteriors(shipped, expected=True), "row int, n_tokens long, membership array<int>, expected array<double>")
+        .groupBy("membership").agg(F.array(*[F.sum(F.col("expected")[k]) for k in each]).alias("expected")))
     if targets is None:
-        row = groups.agg(*[F.sum(F.col("n_tokens") * F.col("membership")[k]) for k in range(len(domains))]).first()
-        shares = (np.array([float(x or 0) for x in row]) + 1e-9) ** (1 - evenness)
-        targets = dict(zip(domains, shares / shares.sum(), strict=True))
+        row = groups.agg(*[F.sum(F.col("expected")[k]) for k in each]).first()
+        present = np.array([x or 0.0 for x in row])
+        shares = np.where(present >= 1, present ** (1 - evenness), 0.0)
+        targets = dict(zip(domains, shares / max(shares.sum(), 1e-9), strict=True))
     steps = fit_rates(groups, [targets.get(x, 0.0) for x in domains], least)
     rate = _moved("membership", steps, least)
     luck = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1_000_000)) / 1e6
