@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.rows import sampled, with_computed
+from tillsight.llm.rows import with_computed
 from tillsight.llm.words import distinct, each_text
 
 ORDER = 4
@@ -264,18 +264,16 @@ def _part(levels: list[DataFrame], languages: list[str], discounts: np.ndarray,
     return _kneser_ney(arrays, discounts)
 
 
-def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                         part_chances: int = PART_CHANCES, calibration_rows: int = 4_000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", part_chances: int = PART_CHANCES) -> LanguageModel:
     """Fit a model for each value of ``lang``, from every gram of every labelled text.
 
     A part of the models holds about ``part_chances`` grams times languages;
     their number grows with the grams, and the results don't depend on it.
-    Up to ``calibration_rows`` texts set the limits beyond which a
-    text is rejected: the highest cross-entropy among labelled texts of like
-    length or longer, and a half more.  Rows without text or language are ignored.  With nothing to learn
+    A text will be rejected beyond the highest cross-entropy among all labelled
+    texts of like length or longer, and a half more.  Rows without text or language are ignored.  With nothing to learn
     from, all texts will be ``und``, and those with letters not rejected.
     """
-    labelled = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text is not null")
     levels = _levels(labelled.select("lang", "text").mapInArrow(_count, "language string, gram long, n long")
                      .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     sizes = [{r["language"]: r for r in level.groupBy("language").agg(
@@ -300,7 +298,7 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     lengths = F.lit(0)
     for length in LENGTHS:
         lengths = lengths + (F.col("n_characters") >= length).cast("int")
-    highest = {r["class"]: r["most"] for r in identify_languages(sampled(labelled, "key", calibration_rows), model)
+    highest = {r["class"]: r["most"] for r in identify_languages(labelled, model)
                .filter("language != 'und'").groupBy(lengths.alias("class")).agg(F.max("cross_entropy").alias("most")).collect()}
     model.limits = np.array([1.5 * max([highest[c] for c in highest if c >= least], default=np.inf) for least in range(len(LENGTHS) + 1)])
     return model
