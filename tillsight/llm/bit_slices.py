@@ -23,11 +23,13 @@ LARGEST = 1 << 24       # components beyond it could overflow a 64-bit score
 def quantise(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
     """``id, size, values``: components times ``scale``, rounded down.
 
-    Vectors that are null, empty, or hold a component that is null, not finite
-    or larger than 2 ** 24 are left out, as are rows without a key.
+    Vectors that are null, empty, or hold a component that is null or not finite
+    are left out, as are rows without a key.  Components that reach 2 ** 24
+    once scaled raise an error.
     """
-    scaled = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
+    too_large = F.raise_error(F.lit(f"a component of {vector} times {scale} reaches {LARGEST}; use a smaller scale"))
+    scaled = F.transform(F.col(vector), lambda x: F.when(F.abs(x.cast("double") * scale) < LARGEST, F.floor(x.cast("double") * scale)).otherwise(too_large))
+    usable = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return (vectors.filter(F.col(key).isNotNull() & (F.size(vector) > 0) & usable)
             .select(F.col(key).cast("long").alias("id"), F.size(vector).alias("size"), scaled.cast("array<int>").alias("values")))
 
