@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from tillsight.llm.words import each_text
 from tillsight.session import checkpointed
 
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANKS = re.compile(f"(?<![{BLANK}])[{BLANK}]{{100000,}}(?=[^{BLANK}])")
 CUT_BYTES = 16_000_000
 
 
@@ -36,16 +40,33 @@ def load_encoder(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_plain(encoder: tiktoken.Encoding, text: str, special: tuple[str, ...] = ()) -> list[int]:
+    """The ids of a text; only the ``special`` tokens' names are more than text.
+
+    The encoder can't take a million blanks in a row that something follows.
+    Its pattern leaves the last of them to what follows, so long runs are cut there.
+    """
+    special = tuple(name for name in special if name in text)
+    parts, low = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        if not text.startswith(special, run.end()):
+            parts.append(text[low:run.end() - 1])
+            low = run.end() - 1
+    encode = partial(encoder.encode, allowed_special=set(special), disallowed_special=()) if special else encoder.encode_ordinary
+    ids = encode(text[low:])
+    return [i for part in parts for i in encode(part)] + ids if parts else ids
+
+
 def _tokenise(spec: str, end_id: int, small: bool):
     kind = "<u2" if small else "<u4"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = load_encoder(spec), TaskContext.get().partitionId(), 0
-        special = list(encoder.special_tokens_set)
+        special = tuple(encoder.special_tokens_set)
         for batch in batches:
             encoded: list[bytes] = []
             for text in each_text(batch.column(1)):
-                ids = encoder.encode(text, allowed_special="all") if any(s in text for s in special) else encoder.encode_ordinary(text)
+                ids = encode_plain(encoder, text, special)
                 ids.append(end_id)
                 encoded.append(np.array(ids, dtype=kind).tobytes())
             counts = np.array([len(x) // int(kind[-1]) for x in encoded], dtype=np.int64)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.bit_slices import top_products
 from tillsight.llm.fingerprints import as_text, resemblance, with_fingerprint, with_next
+from tillsight.llm.importance import draw_like
 from tillsight.llm.language import identify_languages, train_language_model
 from tillsight.llm.mixing import mix_domains
 from tillsight.llm.near_duplicates import near_duplicates
 from tillsight.llm.packing import pack
+from tillsight.llm.page_text import extract_main_text
 from tillsight.llm.quality import score_quality, train_quality
 from tillsight.llm.repeated_passages import remove_repeats
 from tillsight.llm.rows import sampled
 from tillsight.llm.sharding import shuffle_into_shards
+from tillsight.llm.token_alignment import align_tokens, count_links
 from tillsight.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -119,3 +122,24 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         as_text(F.col("hashes")).alias("fingerprint"), as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
         resemblance(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
         resemblance(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each text, and how usual their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), vocabulary=32_000)
+    return counted.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of all documents, drawn by their likeness to the benchmark's texts."""
+    drawn = draw_like(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), percent=5)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

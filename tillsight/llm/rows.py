@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.session import checkpointed
+
 Compute = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -45,3 +47,20 @@ def sampled(table: DataFrame, key: str, most: int) -> DataFrame:
     if total <= most:
         return table
     return table.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1e6 * most / total))
+
+
+def with_place(table: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``table`` with its rows' places, from 0, in the given order of all rows.
+
+    Rows are sorted in ranges and stored; a range begins where the sum of those
+    before it ends, so no task sees more than its share.
+    """
+    ranges = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpointed(table.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                          .withColumn(name, F.monotonically_increasing_id()))     # range in the top bits, place below
+    part = F.shiftright(name, 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (ranged.groupBy(part.alias("part")).count()
+             .select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead")))
+    return (ranged.join(F.broadcast(ahead), part == F.col("part"))      # a row for each range
+            .withColumn(name, F.col("ahead") + F.col(name).bitwiseAND((1 << 33) - 1)).drop("part", "ahead"))
