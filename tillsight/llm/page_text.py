@@ -130,6 +130,7 @@ LAYOUTS = [
     "<div class=cookie-notice>{-35}</div><main><p>{+20}<p>{+2}<form>{-6}</form><p>{+65}</main><div>{-30}</div><footer><p>{-25}</footer>",
     "<table><tr><td><a>{-2}</a><br><a>{-2}</a><td><p>{+45}<p>{+38}<p>{+60}</table><p><a>{-3}</a> {-1}",
     "<article><p>{+12}<p>{+5} <a>{+3}</a><p><a>{+6}</a><p>{+25}</article><div>{-45}</div><div>{-20} <a>{-2}</a></div>",
+    "<nav><a>{-2}</a></nav><main><h1>{+6}</h1><p>{+44}<p>{+2}<p>{+9}</main>",
     "<p>{+40}<p>{+20} <a>{+3}</a> {+9}<p>{+55}",
     "<h1>{+5}</h1><p>{+70}<p>{+12} <a>{+2}</a> {+8}<p>{+33}<div class=sidebar>{-22}</div><div class=newsletter>{-14}</div>",
 ]

@@ -12,7 +12,9 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +124,14 @@ class Fragment:
         """All groups, for a fragment that covers a text from its start to its end."""
         return closed(self.head) + self.groups
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(astuple(self))
+
+    @classmethod
+    def from_bytes(cls, raw: bytes) -> Fragment:
+        length, head, groups, tail = pickle.loads(raw)
+        return cls(length, Tokens(*head), Groups(*groups), tail and Tokens(*tail))
+
 
 @dataclass(eq=False)
 class Pair:
@@ -170,18 +180,19 @@ def _record(first: list[pa.Array], names: list[str], found: list[tuple[int, int,
                                       names=[*names, "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
 
-def chunks(text: str) -> list[str]:
+def chunks(text: str, letters: int) -> list[str]:
     """Cut a text at single spaces between other letters, every
-    ``CHUNK_LETTERS`` or more; these spaces are left out.  Both tokenizers start
+    ``letters`` or more; these spaces are left out.  Both tokenizers start
     a token with such a space, so the cut changes none."""
     cuts, low = [], 0
-    while found := CALM_SPACE.search(text, low + CHUNK_LETTERS):
+    while found := CALM_SPACE.search(text, low + letters):
         cuts.append(text[low:found.start()])
         low = found.end()
     return [*cuts, text[low:]]
 
 
-def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key: str = "doc_id", text: str = "text",
+                 chunk_letters: int = CHUNK_LETTERS) -> DataFrame:
     """Align the tokens of a byte-level BPE (A) and a sentencepiece model (B),
     given as paths, on a space followed by each text.
 
@@ -190,7 +201,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key
     distinct ``pairs`` of linked ids with the ``times`` they are linked.  Tokens
     are linked if they share a byte; a pair is ``a`` times B's vocabulary size, plus ``b``.
 
-    Texts longer than ``CHUNK_LETTERS`` are cut into chunks that are tokenised
+    Texts longer than ``chunk_letters`` are cut into chunks that are tokenised
     in different tasks and joined in groups of ``BRANCHES``.  Null and empty texts, and
     those that either tokenizer changes, have no tokens.  The names of special
     tokens are plain text.  Repeated rows and rows without a key are aligned like any others.
@@ -200,6 +211,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key
         given = (file.read(), model.read())
     width = sentencepiece.SentencePieceProcessor(model_proto=given[1]).get_piece_size()
     shipped = docs.sparkSession.sparkContext.broadcast(given)
+    kinds = [pa.int64(), pa.int64(), pa.binary()]
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Pair(*shipped.value)
@@ -216,7 +228,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for own, one in zip(batch.column(0).to_pylist(), each_text(batch.column(1)), strict=True):
-                parts = chunks(one)
+                parts = chunks(one, chunk_letters)
                 for at in range(0, len(parts), 20):
                     some = parts[at:at + 20]
                     yield pa.RecordBatch.from_arrays(
@@ -229,36 +241,36 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, key
         for batch in batches:
             for at, one in enumerate(each_text(batch.column(3))):
                 tokens = tokenizers.tokens(one)
-                fragment = tokens and (len(tokens[0].a), len(tokens[0].b), Fragment.of(*tokens))
-                yield pa.RecordBatch.from_arrays([*[c.slice(at, 1) for c in batch.columns[:3]], pa.array([pickle.dumps(fragment)], pa.binary())],
-                                                 names=["row", "id", "at", "fragment"])
+                found = [len(tokens[0].a), len(tokens[0].b), Fragment.of(*tokens).to_bytes()] if tokens else [None, None, None]
+                yield pa.RecordBatch.from_arrays([*[c.slice(at, 1) for c in batch.columns[:3]], *map(pa.array, [[x] for x in found], kinds)],
+                                                 names=["row", "id", "at", "n_a", "n_b", "fragment"])
 
     def joined(table: pa.Table) -> pa.Table:
         table = table.sort_by("at")
-        total = None
-        for n, part in enumerate(table.column("fragment")):
-            part = pickle.loads(part.as_py())
-            total = part if n == 0 else total and part and tuple(x + y for x, y in zip(total, part, strict=True))
-        return pa.table({"row": table.column("row")[:1], "id": table.column("id")[:1], "at": pa.array([table.column("at")[0].as_py() // BRANCHES]),
-                         "fragment": pa.array([pickle.dumps(total)], pa.binary())})
+        n_a, n_b, parts = (table.column(name).to_pylist() for name in ("n_a", "n_b", "fragment"))
+        total = None if None in parts else reduce(add, map(Fragment.from_bytes, parts)).to_bytes()
+        found = [None, None, None] if total is None else [sum(n_a), sum(n_b), total]
+        return pa.table([table.column("row")[:1], table.column("id")[:1], pa.array([table.column("at")[0].as_py() // BRANCHES]),
+                         *map(pa.array, [[x] for x in found], kinds)], names=["row", "id", "at", "n_a", "n_b", "fragment"])
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                total = pickle.loads(batch.column(1)[at].as_py())
-                yield _record([batch.column(0).slice(at, 1)], ["id"], [(total[0], total[1], total[2].whole()) if total else (0, 0, NO_GROUPS)], width)
+                n_a, n_b, total = (batch.column(c)[at].as_py() for c in (1, 2, 3))
+                found = (n_a, n_b, Fragment.from_bytes(total).whole()) if total else (0, 0, NO_GROUPS)
+                yield _record([batch.column(0).slice(at, 1)], ["id"], [found], width)
 
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    long = F.coalesce(F.char_length("text") > CHUNK_LETTERS, F.lit(False))
+    long = F.coalesce(F.char_length("text") > chunk_letters, F.lit(False))
     pieces = checkpointed(docs.filter(long).mapInArrow(cut, "row long, id long, at long, chunk string"))
     last = pieces.agg(F.max("at")).first()[0]
-    schema = "row long, id long, at long, fragment binary"
+    schema = "row long, id long, at long, n_a long, n_b long, fragment binary"
     fragments = pieces.repartition("row", "at").mapInArrow(read, schema)
     while last:
         fragments = fragments.groupBy("row", F.floor(F.col("at") / BRANCHES)).applyInArrow(joined, schema)
         last //= BRANCHES
     return (docs.filter(~long).mapInArrow(short, f"id long, {_ALIGNED}")
-            .unionByName(fragments.select("id", "fragment").mapInArrow(finished, f"id long, {_ALIGNED}")))
+            .unionByName(fragments.select("id", "n_a", "n_b", "fragment").mapInArrow(finished, f"id long, {_ALIGNED}")))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
