@@ -13,7 +13,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import add
 
 import numpy as np
@@ -69,25 +69,33 @@ class Groups:
 NO_GROUPS = Groups(0, b"", np.zeros((2, 0), dtype=np.int64))
 
 
+@lru_cache(2)
+def _ids_with_marks(size: int) -> np.ndarray:
+    """Each id followed by a comma, a bar or a semicolon."""
+    return np.array([[f"{i}{mark}" for i in range(size)] for mark in ",|;"], dtype=object)
+
+
 def closed(tokens: Tokens) -> Groups:
     """The groups of tokens whose first starts, and whose last ends, with one
     of the other tokenizer."""
     if not len(tokens.a):
         return NO_GROUPS
-    ends = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)
-    a_group, b_group = np.searchsorted(ends, tokens.a_ends), np.searchsorted(ends, tokens.b_ends)
+    base = min(tokens.a_ends[0], tokens.b_ends[0])
+    a_ends, b_ends = tokens.a_ends - base, tokens.b_ends - base
+    ends_a, ends_b = np.zeros((2, a_ends[-1] + 1), dtype=bool)
+    ends_a[a_ends] = ends_b[b_ends] = True
+    both = ends_a & ends_b
     # each stretch between two neighbouring ends lies in one token of each kind
-    stretches = np.union1d(tokens.a_ends, tokens.b_ends)
-    links = np.stack([tokens.a[np.searchsorted(tokens.a_ends, stretches)], tokens.b[np.searchsorted(tokens.b_ends, stretches)]])
-    marks = np.full(len(tokens.a) + len(tokens.b), ",", dtype=object)
-    a_last, b_last = np.searchsorted(a_group, np.arange(len(ends)), side="right"), np.searchsorted(b_group, np.arange(len(ends)), side="right")
-    order = np.argsort(np.append(2 * a_group, 2 * b_group + 1), kind="stable")
-    marks[a_last - 1] = "|"
-    marks[len(tokens.a) + b_last - 1] = ";"
-    ids = np.append(tokens.a, tokens.b)[order].tolist()
-    written = [None] * (2 * len(ids))
-    written[::2], written[1::2] = map(str, ids), marks[order].tolist()
-    return Groups(len(ends), "".join(written).encode(), links)
+    stretches = np.flatnonzero(ends_a | ends_b)
+    links = np.stack([tokens.a[(np.cumsum(ends_a) - ends_a)[stretches]], tokens.b[(np.cumsum(ends_b) - ends_b)[stretches]]])
+    group = np.cumsum(both) - both
+    a_group, b_group = group[a_ends], group[b_ends]
+    size = int(max(tokens.a.max(), tokens.b.max())) + 1
+    written = np.empty(len(a_ends) + len(b_ends), dtype=object)
+    texts = _ids_with_marks(1 << size.bit_length())
+    written[np.arange(len(a_ends)) + np.searchsorted(b_group, a_group)] = texts[both[a_ends] * 1, tokens.a]
+    written[np.arange(len(b_ends)) + np.searchsorted(a_group, b_group, side="right")] = texts[both[b_ends] * 2, tokens.b]
+    return Groups(int(both.sum()), "".join(written.tolist()).encode(), links)
 
 
 @dataclass(eq=False)
@@ -144,23 +152,20 @@ class Pair:
     def __post_init__(self) -> None:
         self.first = load_encoder(self.spec)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        self.first_bytes = [b""] * self.first.n_vocab
-        for i in range(self.first.n_vocab):
-            try:
-                self.first_bytes[i] = self.first.decode_single_token_bytes(i)
-            except KeyError:    # an id that the vocabulary leaves free
-                pass
+        self.first_sizes = np.zeros(self.first.n_vocab, dtype=np.int64)
+        for token in self.first.token_byte_values():
+            self.first_sizes[self.first.encode_single_token(token)] = len(token)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(pieces)]
-        self.first_sizes, self.second_sizes = (np.array([len(x) for x in each]) for each in (self.first_bytes, self.second_bytes))
+        self.second_sizes = np.array([len(x) for x in self.second_bytes])
 
     def tokens(self, text: str) -> tuple[Tokens, int] | None:
         """The tokens of a text after a space, and its bytes; None if those of
         either tokenizer don't spell it."""
         raw = b" " + text.encode("utf-8", "surrogatepass")
         a, b = encode_plain(self.first, " " + text), self.second.encode(text, num_threads=1)
-        if b"".join([self.first_bytes[i] for i in a]) != raw or b"".join([self.second_bytes[i] for i in b]) != raw:
+        if self.first.decode_bytes(a) != raw or b"".join(map(self.second_bytes.__getitem__, b)) != raw:
             return None
         a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         return Tokens(a, np.cumsum(self.first_sizes[a]), b, np.cumsum(self.second_sizes[b])), len(raw)
