@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 256
-LARGEST = 1 << 24       # components beyond it could overflow a 64-bit score
+NARROW = 1 << 30        # blocks of smaller components take four bytes for each
+LARGEST = 1 << 53       # from here on, doubles don't hold every whole number
 
 
 def quantise(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
     """``id, size, values``: components times ``scale``, rounded down.
 
     Vectors that are null, empty, or hold a component that is null or not finite
-    are left out, as are rows without a key.  Components that reach 2 ** 24
+    are left out, as are rows without a key.  Components that reach 2 ** 53
     once scaled raise an error.
     """
     too_large = F.raise_error(F.lit(f"a component of {vector} times {scale} reaches {LARGEST}; use a smaller scale"))
     scaled = F.transform(F.col(vector), lambda x: F.when(F.abs(x.cast("double") * scale) < LARGEST, F.floor(x.cast("double") * scale)).otherwise(too_large))
     usable = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return (vectors.filter(F.col(key).isNotNull() & (F.size(vector) > 0) & usable)
-            .select(F.col(key).cast("long").alias("id"), F.size(vector).alias("size"), scaled.cast("array<int>").alias("values")))
+            .select(F.col(key).cast("long").alias("id"), F.size(vector).alias("size"), scaled.cast("array<bigint>").alias("values")))
 
 
 def _gathered(rows: int):
@@ -44,7 +45,9 @@ def _gathered(rows: int):
                 own = own[np.argsort(ids[own], kind="stable")]
                 for low in range(0, len(own), rows):
                     part = own[low:low + rows]
-                    values = batch.column(2).take(pa.array(part)).flatten().to_numpy().astype(np.int32)
+                    values = batch.column(2).take(pa.array(part)).flatten().to_numpy()
+                    if np.abs(values).max() < NARROW:
+                        values = values.astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(size)], pa.int32()), pa.array([ids[part].tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())],
                         names=["size", "ids", "vectors"])
@@ -54,12 +57,13 @@ def _gathered(rows: int):
 def slice_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bitmaps ``[component, digit, word]`` over the rows of ``values``, which
     are taken from each component's minimum; and each component's digits."""
-    shifted = (values - values.min(axis=0)).astype(np.uint32)
-    digits = np.maximum(1, np.ceil(np.log2(shifted.max(axis=0).astype(np.float64) + 1))).astype(int)
+    kind = np.uint32 if values.itemsize == 4 else np.uint64
+    shifted = (values - values.min(axis=0)).astype(kind)
+    digits = np.array([max(1, int(x).bit_length()) for x in shifted.max(axis=0)])
     rows = -(-len(values) // 64) * 64
-    wide = np.zeros((values.shape[1], rows), dtype=np.uint32)
+    wide = np.zeros((values.shape[1], rows), dtype=kind)
     wide[:, :len(values)] = shifted.T
-    planes = [np.packbits((wide >> np.uint32(b)) & np.uint32(1), axis=1, bitorder="little").view(np.uint64) for b in range(digits.max())]
+    planes = [np.packbits(((wide >> kind(b)) & kind(1)).astype(np.uint8), axis=1, bitorder="little").view(np.uint64) for b in range(digits.max())]
     return np.stack(planes, axis=1), digits
 
 
@@ -114,16 +118,21 @@ def best_rows(score: list[np.ndarray], among: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([chosen, rows(open_)[:k - len(chosen)]]) if len(chosen) < k else chosen
 
 
+def _numbers(raw: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers of a block, of four or eight bytes each."""
+    return np.frombuffer(raw, np.int32 if len(raw) == 4 * n else np.int64)
+
+
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, ids, vectors, query_ids, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                vectors = np.frombuffer(vectors, np.int32).reshape(-1, size)
+                vectors = _numbers(vectors, len(ids) * size).reshape(-1, size)
                 slices, digits = slice_bits(vectors)
                 every = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
                 found = []
-                for query_id, query in zip(query_ids, np.frombuffer(queries, np.int32).reshape(-1, size), strict=True):
+                for query_id, query in zip(query_ids, _numbers(queries, len(query_ids) * size).reshape(-1, size), strict=True):
                     among = every.copy()
                     for own in range(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right")):
                         among[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))

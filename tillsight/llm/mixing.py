@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,14 @@ def train_domains(labelled: DataFrame, domain: str, key: str = "doc_id", text: s
 
     It is fitted on about ``rows`` texts, and on about ``least_rows`` of each
     domain, or all that it has; the constants make up for the uneven draw.
-    Rows without a domain, or without a word, are ignored.
+    Rows without a domain, or without a word, are ignored; if no other is left,
+    there are no domains.
     """
     labelled = labelled.filter(F.col(domain).isNotNull() & F.col(text).rlike(r"[^\x20\x09-\x0D]"))
     sizes = {r["domain"]: r["count"] for r in labelled.groupBy(F.col(domain).alias("domain")).count().collect()}
     domains, total = sorted(sizes), sum(sizes.values())
     if not domains:
-        raise ValueError(f"no text has a value in {domain}")
+        return [], Linear(np.zeros(0, dtype=np.int64), np.zeros((1, 0)))
     drawn = F.lit(min(1.0, rows / total))
     small = {name: min(1.0, least_rows / n) for name, n in sizes.items() if least_rows / n > rows / total}
     if small:
@@ -103,6 +105,8 @@ def fit_rates(groups: DataFrame, targets: list[float], least: float = 0.0, steps
         if np.abs(sums - goal).max() <= close * max(total, 1.0):
             break
         taken.append(gap.tolist())
+    else:
+        warnings.warn(f"after {steps} steps, a domain is still {np.abs(gap).max():.1%} of its size off its target", stacklevel=2)
     return taken
 
 
@@ -119,13 +123,18 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, domain: str, targets: dict
     rescaled, and none for domains that expect less than one token.  ``copies`` is the rate rounded up or down by a hash of the key.
 
     least: smallest rate of any document; with 1, none is lost, and small
-    domains are repeated instead.  Null and empty texts weigh nothing.
+    domains are repeated instead.  Null and empty texts weigh nothing.  Without
+    any labelled text, every rate is 1, or ``least`` if that is more.
     """
     domains, model = train_domains(labelled, domain, key, text)
     if targets and set(targets) - set(domains):
         raise ValueError(f"no labelled text with a word has the domains {sorted(set(targets) - set(domains))}")
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
     members = with_computed(docs, [F.col(text).alias("text")], "n_tokens long, membership array<int>", _posteriors(shipped))
+    luck = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1_000_000)) / 1e6
+    copies = F.floor(F.col("rate") + luck).cast("int")
+    if not domains:
+        return members.withColumn("rate", _moved("membership", [], least)).withColumn("copies", copies)
     each = range(len(domains))
     groups = checkpointed(
         docs.select(F.lit(0).alias("row"), F.col(text).alias("text"))
@@ -138,5 +147,4 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, domain: str, targets: dict
         targets = dict(zip(domains, shares / max(shares.sum(), 1e-9), strict=True))
     steps = fit_rates(groups, [targets.get(x, 0.0) for x in domains], least)
     rate = _moved("membership", steps, least)
-    luck = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1_000_000)) / 1e6
-    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
+    return members.withColumn("rate", rate).withColumn("copies", copies)
