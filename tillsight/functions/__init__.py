@@ -76,6 +76,15 @@ def sample_std_from_moments(n: str | Column, s: str | Column, sq: str | Column)
     return F.when(n < 2, F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
+def std_of_fine_moments(n: str | Column, s: str | Column, sq: str | Column) -> Column:
+    """As :func:`sample_std_from_moments`, for sums with too many decimals to
+    be multiplied exactly: in doubles, where what is left of equal values by
+    rounding counts as no deviation."""
+    n, s, sq = (col(c).cast("double") for c in (n, s, sq))
+    around = n * sq - s * s
+    return F.when((n >= 2) & (around > 1e-14 * n * sq), F.sqrt(F.try_divide(around, n * (n - 1)))).otherwise(F.lit(0.0))
+
+
 def month_number(label: str | Column) -> Column:
     """Calendar month 1-12 named by an English month label, else null.
 

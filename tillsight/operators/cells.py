@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import COUNT_DEC, MONEY_SQ, money, sample_std_from_moments, utc_month
+from tillsight.functions import COUNT_DEC, MONEY_SQ, money, sample_std_from_moments, std_of_fine_moments, utc_month
 
 FINE_SQ = "decimal(38,11)"     # squares of six decimals
 
@@ -67,12 +67,13 @@ def sales_cells(lines: DataFrame, by: Sequence[str] = ("store_id",),
 def measure_stats(df: DataFrame, prefix: str) -> list:
     """value (exact sum as double, 0 when none), mean and sample std of one
     measure from summed moments in ``df``."""
-    n, s, sq = F.col(f"{prefix}_n"), F.col(f"{prefix}_sum"), F.col(f"{prefix}_sq")
+    n, s, sq = F.col(f"{prefix}_n"), F.col(f"{prefix}_sum"), F.coalesce(F.col(f"{prefix}_sq"), F.lit(0))
+    fine = getattr(df.schema[f"{prefix}_sq"].dataType, "scale", 0) > 4     # squares of more than cents
+    std = std_of_fine_moments if fine else sample_std_from_moments
     return [
         F.coalesce(s.cast("double"), F.lit(0.0)).alias(f"{prefix}_value"),
         F.when(n > 0, s.cast("double") / n.cast("double")).alias(f"{prefix}_mean"),
-        sample_std_from_moments(n, F.coalesce(s, F.lit(0)), F.coalesce(F.col(f"{prefix}_sq"), F.lit(0)))
-        .alias(f"{prefix}_std"),
+        std(n, F.coalesce(s, F.lit(0)), sq).alias(f"{prefix}_std"),
     ]
 
 

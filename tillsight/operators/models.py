@@ -343,8 +343,10 @@ def forecast_series(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 # ------------------------------------------------------------ anomalies
 
 def growth_anomalies(growth: DataFrame, by: Sequence[str], threshold: float = 25.0,
-                     high: float = 40.0, measure: str = "total_amount") -> DataFrame:
-    """Growth rates beyond ``threshold`` percent as spikes or drops."""
+                     high: float = 40.0, measure: str | F.Column = "total_amount") -> DataFrame:
+    """Growth rates beyond ``threshold`` percent as spikes or drops; ``measure``
+    is its name, or the column that holds it."""
+    measure = F.lit(measure) if isinstance(measure, str) else measure
     flagged = growth.where(F.abs("growth_pct") > threshold)
     spike = F.col("growth_pct") > 0
     word = F.when(spike, "spike").otherwise("drop")
@@ -354,7 +356,7 @@ def growth_anomalies(growth: DataFrame, by: Sequence[str], threshold: float = 25
         F.when(F.abs("growth_pct") > high, "high").otherwise("medium").alias("severity"),
         F.col("growth_pct").alias("value"),
         F.concat(F.col("category"), F.lit(" showed a "), word, F.lit(" of "),
-                 fixed1("growth_pct"), F.lit(f"% growth in {measure}")).alias("message"))
+                 fixed1("growth_pct"), F.lit("% growth in "), measure).alias("message"))
 
 
 def variance_anomalies(cells: DataFrame, by: Sequence[str], threshold: float = 30.0) -> DataFrame:
