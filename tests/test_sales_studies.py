@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tillsight.plans import sales_studies as S
+from tillsight.plans.run_analysis import full_analysis_run
 
 
 def test_forecasts_use_earlier_months_only(spark):
@@ -62,3 +63,15 @@ def test_studies_of_a_data_folder(spark):
     assert S.store_opening_effect(spark, folder).where("age not between 0 and 11").count() == 0
     changes = S.run_changes(spark, folder)
     assert changes.where("previous_run_id is null and new_anomalies is not null or previous_run_id is not null and new_anomalies is null").count() == 0
+
+
+def test_full_run_writes_charts_and_models(spark, tmp_path):
+    folder = f"{data_root()}/sf0.001"
+    summary = full_analysis_run(spark, folder, str(tmp_path))
+    charts, models = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("charts", "models"))
+    scored = {r.run_id: r["count"] for r in models.groupBy("run_id").count().collect()}
+    assert scored == {r.run_id: r.n_categories for r in summary.where("n_categories > 0").collect()}
+    bars = charts.where("chart_no = 0").groupBy("run_id").agg(F.sum("value").alias("value"), F.count("*").alias("n"))
+    assert {r.run_id: r.n for r in bars.collect()} == scored
+    by_mode = charts.where("chart_no = 7").select("run_id").distinct()
+    assert by_mode.count() == len(scored)

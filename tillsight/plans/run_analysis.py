@@ -35,7 +35,7 @@ from tillsight.operators import documents as D
 from tillsight.operators import models as M
 from tillsight.operators import news as N
 from tillsight.operators import replies as R
-from tillsight.plans.store_reports import run_summary_from_cells
+from tillsight.plans.store_reports import chart_datasets_from_cells, decision_support_from_cells, run_summary_from_cells
 from tillsight.plans.text_jobs import alert_html, run_predictions
 from tillsight.session import checkpointed, work_dir
 from tillsight.sources.purchases import versions_with_validity
@@ -79,8 +79,9 @@ def epoch_of(t_us: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(same, F.lit(1)), F.col("next_cut"))
 
 
-def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Sales cells ``(run_id, category, period, moments)`` of every run, over
+def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True,
+              dims: tuple[str, ...] = ("category",)) -> DataFrame:
+    """Sales cells ``(run_id, *dims, period, moments)`` of every run, over
     the lines loaded by its request time (its store's, or all for a chain
     run).
 
@@ -88,9 +89,9 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     they are saved to the checkpoint folder once, so the fact table is read
     and shuffled a single time."""
     versions = versions_with_validity(
-        purchases, ["store_id", "category", "quantity", "total_amount", "sold_at"])
+        purchases, ["store_id", *dims, "quantity", "total_amount", "sold_at"])
     events = versions.select(
-        "store_id", "category", utc_month("sold_at").alias("period"), "quantity", "total_amount",
+        "store_id", *dims, utc_month("sold_at").alias("period"), "quantity", "total_amount",
         F.explode(F.array(
             F.struct(F.col("loaded_at").alias("t"), F.lit(1).alias("sign")),
             F.struct(F.col("valid_until").alias("t"), F.lit(-1).alias("sign")))).alias("e")
@@ -102,9 +103,9 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     dated = events.withColumn("bucket", F.floor(t_us / F.lit(HOUR_US))).join(cal, "bucket")
     epoch = epoch_of(t_us)
     sign = F.col("e.sign")
-    staged = dated.select("store_id", "category", "period", "quantity", "total_amount",
+    staged = dated.select("store_id", *dims, "period", "quantity", "total_amount",
                           sign.alias("sign"), epoch.alias("k")).where(F.col("k").isNotNull())
-    deltas = staged.groupBy("store_id", "category", "period", "k").agg(
+    deltas = staged.groupBy("store_id", *dims, "period", "k").agg(
         *C.cell_moments(sign=F.col("sign")))
     if checkpoint:
         deltas = checkpointed(deltas)
@@ -112,12 +113,12 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     run_idx = runs.select("run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
                           F.unix_micros("requested_at").alias("k"))
     store_d = deltas.withColumnRenamed("store_id", "seg")
-    chain_d = deltas.groupBy(F.lit(CHAIN).alias("seg"), "category", "period", "k") \
+    chain_d = deltas.groupBy(F.lit(CHAIN).alias("seg"), *dims, "period", "k") \
         .agg(*[F.sum(m).alias(m) for m in MOMENTS])
     has_chain = run_idx.where(F.col("seg") == CHAIN).select("seg").distinct()
     all_d = store_d.unionByName(chain_d.join(has_chain, "seg", "left_semi"))
 
-    keys = ["seg", "category", "period"]
+    keys = ["seg", *dims, "period"]
     grid = (all_d.select(*keys).distinct().join(run_idx, "seg")
             .select(*keys, "k", "run_id", *[F.lit(None).cast("decimal(38,4)").alias(m) for m in MOMENTS],
                     F.lit(1).alias("_q")))
@@ -129,7 +130,7 @@ def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True) ->
     summed = rows.select(*keys, "run_id", "_q", *[F.sum(m).over(w).alias(m) for m in MOMENTS])
     out = summed.where((F.col("_q") == 1) & (F.col("n_lines") > 0))
     return out.select(
-        "run_id", "category", "period",
+        "run_id", *dims, "period",
         F.col("n_lines").cast("bigint").alias("n_lines"), F.col("amt_n").cast("bigint").alias("amt_n"),
         F.col("amt_sum").cast("decimal(30,2)").alias("amt_sum"), F.col("amt_sq").alias("amt_sq"),
         F.col("qty_n").cast("bigint").alias("qty_n"),
@@ -145,12 +146,19 @@ def _run_articles(feeds: DataFrame) -> DataFrame:
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       title: str = "Sales Report") -> DataFrame:
     """Summary of every run: its data as of request time, anomalies, risks,
-    concentration, articles, outlook and alerts; writes the run's report and
-    alert documents and the summary table."""
+    concentration, articles, outlook and alerts.
+
+    Writes the run's chart datasets (``charts``), the scores of the seven
+    decision models (``models``), its report and alert documents, and the
+    summary table."""
     t = Tables(spark, data_dir)
     runs = t.analysis_runs
     base = out_dir or work_dir(spark, "full_analysis_run")
-    cells = sinks.materialize(run_cells(t.purchases, runs), f"{base}/run_cells")
+    by_mode = sinks.materialize(run_cells(t.purchases, runs, dims=("category", "payment_mode")), f"{base}/run_cells_by_mode")
+    cells = sinks.materialize(C.rollup(by_mode, ["run_id", "category", "period"]), f"{base}/run_cells")
+    charts = chart_datasets_from_cells(by_mode.withColumnRenamed("run_id", "store_id")).withColumnRenamed("store_id", "run_id")
+    sinks.write_table(charts, f"{base}/charts")
+    sinks.write_table(decision_support_from_cells(cells, RUN), f"{base}/models")
     summary = run_summary_from_cells(cells, RUN)
     # Predictions and article counts feed both the reports and the summary.
     preds = checkpointed(run_predictions(t.model_replies))
