@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from tillsight.operators import cells as C
 from tillsight.operators import models as M
+from tillsight.operators.profile import column_roles
 from tillsight.operators.roles import Roles, analysis_cells, detect_roles
 
 ROWS = [("CU%03d" % i, cat, q, amt, pay, mon)
@@ -38,3 +39,14 @@ def test_models_on_detected_roles(spark):
               for r in C.growth_rates(series, seg).collect()}
     assert growth[("Clothing", "02")] == -33.33 and growth[("Home", "02")] == 0.0
     assert M.kpi_totals(cells, seg).first().total_1 == 3225.0
+
+
+def test_category_cap_is_exact(spark):
+    """50 distinct values make a category and 51 don't, whatever their hashes."""
+    df = spark.range(400).selectExpr(
+        "concat('a', id % 50) as fifty", "concat('b', id % 51) as more", "concat('c', id) as free",
+        "cast(null as string) as nothing", "id % 2 = 0 as flag", "if(id % 3 = 0, null, concat('d', id % 200)) as half")
+    roles = {r["column"]: (r["role"], r["approx_distinct"]) for r in column_roles(df).collect()}
+    assert roles["fifty"] == ("category", 50) and roles["flag"] == ("category", 2)
+    assert roles["more"][0] == roles["free"][0] == roles["half"][0] == "ignored"
+    assert roles["nothing"][0] == "time"     # no value contradicts a date
