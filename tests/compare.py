@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["purchases", "stores", "stock_items", "analysis_runs", "news_feeds", "model_replies",
+TABLES = ["purchases", "stores", "reporting_plans", "stock_items", "analysis_runs", "news_feeds", "model_replies",
           "report_docs", "csv_uploads"]
 
 

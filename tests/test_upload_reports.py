@@ -84,3 +84,18 @@ def test_scan_matches_the_files(spark, tmp_path):
     for row in tables.collect():
         rows = scan.where(F.col("upload_id") == row.upload_id).first().n_rows
         assert spark.read.parquet(row.table).where(F.col("upload_id") == row.upload_id).count() == rows
+
+
+def test_changes_between_uploads(spark):
+    files = [(1, "a.csv", 1, "x,n,x\nq,1,u\nq,1,u\nr,2,v\nr,3,NA"),
+             (2, "a.csv", 2, "n,x,x,new\n1,q,u,5\n3,r,,5\n2.5,s,v,5\n3,r,null,6"),     # moved, retyped and added columns
+             (3, "b.csv", 3, "x\nq"),
+             (4, "a.csv", 3, "other\n1\n1"),                                           # nothing in common
+             (5, "a.csv", 3, "other")]
+    uploads = spark.createDataFrame(files, "upload_id long, file_name string, at long, content string").withColumn("uploaded_at", F.timestamp_seconds("at"))
+    got = {r[0]: tuple(r)[1:] for r in U.compare_uploads(uploads, read_uploads(uploads)).collect()}
+    assert got[1] == got[3] == (None,) * 7
+    # (q,1,u) and (r,3,null) stay once each; a second (r,3,null) and (s,2.5,v) are new
+    assert got[2] == (1, ["new"], [], ["n"], True, 2, 2)
+    assert got[4] == (2, ["other"], ["n", "x", "x", "new"], [], True, 2, 4)
+    assert got[5] == (4, [], [], ["other"], True, 0, 2)

@@ -19,6 +19,7 @@ SCHEMAS = {
         "store_id bigint, store_code string, store_name string, region string, "
         "city string, opened_on date, closed_on date, manager_email string"
     ),
+    "reporting_plans": "store_id bigint, frequency string",
     "stock_items": (
         "item_id bigint, sku string, item_name string, category string, unit_cost double, "
         "price double, buy_price double, order_cost double, holding_cost double, "
