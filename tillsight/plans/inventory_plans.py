@@ -18,16 +18,24 @@ from tillsight.sources.purchases import current_lines
 from tillsight.sources.tables import Tables
 
 
-def item_daily_demand_frame(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Per item: days in the period, selling days, total quantity, mean and
-    sample std of daily quantity over every day of the period."""
+def daily_quantities(purchases: DataFrame) -> DataFrame:
+    """Quantity of each item on each UTC day with current lines: ``item_id, day, q``."""
     lines = (current_lines(purchases, ["item_id", "quantity", "sold_at"])
              .where(F.col("sold_at").isNotNull() & F.col("item_id").isNotNull()
-                    & F.col("quantity").isNotNull())
-             .select("item_id", "quantity", utc_date("sold_at").alias("day")))
-    span = lines.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")) \
-        .select((F.datediff("last_day", "first_day") + 1).cast("int").alias("n_days"))
-    daily = lines.groupBy("item_id", "day").agg(F.sum("quantity").alias("q"))
+                    & F.col("quantity").isNotNull()))
+    return lines.groupBy("item_id", utc_date("sold_at").alias("day")).agg(F.sum("quantity").alias("q"))
+
+
+def sales_span(daily: DataFrame) -> DataFrame:
+    """One row with the first day of all sales and the number of days up to the last."""
+    return daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")) \
+        .select("first_day", (F.datediff("last_day", "first_day") + 1).cast("int").alias("n_days"))
+
+
+def demand_of_days(daily: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item: days in the period, selling days, total quantity, mean and
+    sample std of daily quantity over every day of the period."""
+    span = sales_span(daily).select("n_days")
     per_item = daily.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("selling_days"),
         F.sum("q").alias("total_quantity"),
@@ -54,7 +62,7 @@ def item_daily_demand_frame(purchases: DataFrame, items: DataFrame) -> DataFrame
 def item_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the mean and spread of daily quantity sold, zero days included."""
     t = Tables(spark, data_dir)
-    return item_daily_demand_frame(t.purchases, t.stock_items)
+    return demand_of_days(daily_quantities(t.purchases), t.stock_items)
 
 
 def economic_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +83,15 @@ def make_or_buy(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, safety stock and reorder point from observed daily demand."""
     t = Tables(spark, data_dir)
-    demand = item_daily_demand_frame(t.purchases, t.stock_items)
+    demand = demand_of_days(daily_quantities(t.purchases), t.stock_items)
     items = t.stock_items.select("item_id", "lead_days", "service_pct").join(demand, "item_id", "left")
     return I.reorder_point(items)
 
 
-def item_replenishment_plan(spark: SparkSession, data_dir: str, days_per_year: int = 365) -> DataFrame:
+def replenishment_plan(daily: DataFrame, stock_items: DataFrame, days_per_year: int = 365) -> DataFrame:
     """Order quantity and reorder point from observed demand, and the gap
     between observed and planned yearly demand."""
-    t = Tables(spark, data_dir)
-    demand = item_daily_demand_frame(t.purchases, t.stock_items)
-    items = t.stock_items.join(demand, "item_id", "left")
+    items = stock_items.join(demand_of_days(daily, stock_items), "item_id", "left")
     observed = F.col("daily_demand") * days_per_year
     e = I.eoq_columns(observed, F.col("order_cost"), F.col("holding_cost"))
     r = I.reorder_columns(F.col("daily_demand"), F.col("demand_std"), F.col("lead_days"),
@@ -99,6 +105,12 @@ def item_replenishment_plan(spark: SparkSession, data_dir: str, days_per_year: i
         F.when(plan > 0, (observed - plan) / plan * 100.0).alias("demand_gap_pct"))
 
 
+def item_replenishment_plan(spark: SparkSession, data_dir: str, days_per_year: int = 365) -> DataFrame:
+    """Per item, the order quantity and reorder point that its observed demand asks for."""
+    t = Tables(spark, data_dir)
+    return replenishment_plan(daily_quantities(t.purchases), t.stock_items, days_per_year)
+
+
 def item_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ABC classes of items by sales amount within each item category.
 
