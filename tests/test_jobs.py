@@ -92,6 +92,37 @@ def test_upsert_equals_latest_and_is_idempotent(spark, tmp_path):
     assert (key(once).set_index("purchase_id").v == versions.sort_index()).all()
 
 
+def test_upsert_that_dies_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{data_root()}/odd/purchases.parquet").limit(3)
+    when = F.to_timestamp
+
+    def batch(*rows):
+        made = spark.createDataFrame(rows, "purchase_id long, quantity long, sold string, loaded string")
+        return lines.limit(0).unionByName(made.select("purchase_id", "quantity", when("sold").alias("sold_at"), when("loaded").alias("loaded_at")),
+                                          allowMissingColumns=True)
+
+    def rows():
+        return {(r.purchase_id, r.quantity, len(r.seen_loaded_at)) for r in loads.read_target(spark, table).collect()}
+
+    table = str(tmp_path / "target")
+    assert rows() == set()
+    loads.merge_into_table(spark, table, batch((1, 5, "2024-01-03", "2024-01-04"), (2, 6, "2024-02-03", "2024-02-04")))
+    # the correction moves the only line of January to March
+    moved = batch((1, 7, "2024-03-01", "2024-03-02"), (3, 1, None, "2024-03-02"))
+
+    def fail(*_):
+        raise OSError("made up for this test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads.sinks, "write_version", fail)
+        with pytest.raises(OSError):
+            loads.merge_into_table(spark, table, moved)
+    assert rows() == {(1, 5, 1), (2, 6, 1)}
+    for _ in range(2):
+        loads.merge_into_table(spark, table, moved)
+        assert rows() == {(1, 7, 2), (2, 6, 1), (3, 1, 1)}
+
+
 def test_clean_load_statuses(spark, tmp_path):
     d = f"{data_root()}/odd"
     out = loads.purchases_clean_load(spark, d, str(tmp_path / "load")).toPandas()

@@ -97,6 +97,7 @@ def purchases_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None
 TARGET_SCHEMA = SCHEMAS["purchases"] + ", seen_loaded_at array<timestamp>"
 PARTITION = "sold_period"
 NO_PERIOD = "none"
+MONTHS_SCHEMA = "period string, merge int"
 
 
 def newest_in_batch(batch: DataFrame) -> DataFrame:
@@ -144,34 +145,53 @@ def _periods(df: DataFrame) -> set[str]:
     return {r[0] for r in df.select(PARTITION).distinct().collect()}
 
 
-def merge_into_table(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Merge one batch into the current-lines table at ``table`` in place.
+def _places(spark: SparkSession, table: str) -> dict[str, int]:
+    """Each sale month of the table with the merge that last wrote it."""
+    months = sinks.read_latest(spark, f"{table}/months", MONTHS_SCHEMA)
+    return {} if months is None else {r.period: r.merge for r in months.collect()}
+
+
+def _merge_path(table: str, merge: int) -> str:
+    return f"{table}/data/merge={merge:08d}"
+
+
+def read_months(spark: SparkSession, table: str, places: dict[str, int]) -> DataFrame:
+    """The rows of some sale months, from where their last merge wrote them."""
+    if not places:
+        return spark.createDataFrame([], f"{TARGET_SCHEMA}, {PARTITION} string")
+    paths = [f"{_merge_path(table, merge)}/{PARTITION}={period}" for period, merge in sorted(places.items())]
+    rows = spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").option("basePath", f"{table}/data").parquet(*paths)
+    return rows.drop("merge")
 
-    The table is partitioned by sale month.  Only the months the batch
-    touches (its own lines' months, plus the months where earlier versions
-    of its purchases sit) are read, merged and overwritten; the rest of the
-    table is scanned for two columns only.  A retried merge gives the same
-    table, since merging a batch twice changes nothing.
+
+def read_target(spark: SparkSession, table: str) -> DataFrame:
+    """The current lines as the last finished merge left them."""
+    return read_months(spark, table, _places(spark, table)).drop(PARTITION)
+
+
+def merge_into_table(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Merge one batch into the current-lines table at ``table``.
+
+    Only the sale months that the batch touches (those of its own lines, and
+    those where earlier versions of its purchases sit) are read and written
+    anew, under ``data``; the rest of the table is scanned for two columns.
+    The list of months under ``months`` then switches to the new rows in one
+    step, so readers see the table before or after a merge, also if the job
+    dies in between.  Merging a batch twice changes nothing.  Month folders
+    that the list no longer names stay for readers that have begun on them.
     """
     b = checkpointed(_with_partition(newest_in_batch(batch)))
-    if not sinks.table_exists(spark, table):
-        b.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
-        return
-    target = spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").parquet(table)
-    earlier = (target.select("purchase_id", PARTITION)
+    places = _places(spark, table)
+    merge = max(sinks.committed_versions(spark, f"{table}/months"), default=0) + 1
+    earlier = (read_months(spark, table, places).select("purchase_id", PARTITION)
                .join(b.select("purchase_id"), "purchase_id", "left_semi"))
     touched = _periods(b) | _periods(earlier)
-    part = target.where(F.col(PARTITION).isin(*sorted(touched))).drop(PARTITION)
-    merged = checkpointed(_with_partition(merge_prepared(part, b.drop(PARTITION))))
-    if touched - _periods(merged):
-        # A correction moved every line of some month elsewhere: rewrite the
-        # whole table so that month's old rows go (rare; needs moved lines).
-        full = checkpointed(_with_partition(merge_prepared(target.drop(PARTITION),
-                                                             b.drop(PARTITION))))
-        full.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
-        return
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(table))
+    part = read_months(spark, table, {p: places[p] for p in touched if p in places})
+    merged = _with_partition(merge_prepared(part.drop(PARTITION), b.drop(PARTITION)))
+    path = sinks.write_table(merged, _merge_path(table, merge), partition_by=[PARTITION])
+    written = _periods(spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").parquet(path))
+    places = {p: m for p, m in places.items() if p not in touched} | dict.fromkeys(written, merge)
+    sinks.write_version(spark.createDataFrame(sorted(places.items()), MONTHS_SCHEMA).coalesce(1), f"{table}/months", merge)
 
 
 def upsert_batches(spark: SparkSession, purchases: DataFrame, table: str,
@@ -192,9 +212,7 @@ def upsert_batches(spark: SparkSession, purchases: DataFrame, table: str,
         batch = keyed.where((F.col("_day") >= F.lit(days[0])) & (F.col("_day") <= F.lit(end)))
         merge_into_table(spark, table, batch.drop("_day"))
         days = [d for d in days if d > end]
-    if not sinks.table_exists(spark, table):
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.schema(f"{TARGET_SCHEMA}, {PARTITION} string").parquet(table).drop(PARTITION)
+    return read_target(spark, table)
 
 
 def purchases_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
