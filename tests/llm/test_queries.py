@@ -194,3 +194,21 @@ def test_labels_of_held_out_documents(spark, marked, query, label, least):
         assert r["held_out"] == (crc32(str(i).encode()) % 5 == 0) and 0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= least)
     held = [i for i in labels if found[i]["held_out"]]
     assert sum(found[i]["predicted"] == labels[i][label] for i in held) > 0.9 * len(held)
+
+
+def test_mixing_evens_out_languages(spark, tmp_path):
+    pick = random.Random(4)
+    vocabulary = {lang: [stem + str(n) for n in range(30)] for lang, stem in (("aa", "ka"), ("bb", "zu"))}
+    owner = ["bb" if i % 10 == 0 else "aa" for i in range(600)]
+    made = [(i, " ".join(pick.choices(vocabulary[lang], k=pick.randint(20, 60))), lang) for i, lang in enumerate(owner)]
+    made += [(600, None, "aa"), (601, " \n", "bb"), (602, "", None), (603, "ka1 " * 5_000, None)]
+    spark.createDataFrame(made, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = by_id(queries.mixed_documents(spark, str(tmp_path)))
+    assert {i: row["n_tokens"] for i, row in got.items()} == {i: len(WORD.findall(text or "")) for i, text, _ in made}
+    assert all(row["rate"] >= 1 and row["copies"] in (math.floor(row["rate"]), math.ceil(row["rate"])) for row in got.values())
+    before, after = Counter(), Counter()
+    for i, _, lang in made:
+        before[lang or "aa"] += got[i]["n_tokens"]
+        after[lang or "aa"] += got[i]["n_tokens"] * got[i]["rate"]
+    wanted = before["bb"] ** 0.7 / (before["aa"] ** 0.7 + before["bb"] ** 0.7)
+    assert after["bb"] / after.total() == pytest.approx(wanted, abs=0.01)
