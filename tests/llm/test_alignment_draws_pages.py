@@ -16,6 +16,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tillsight.llm import token_alignment
 from tillsight.llm.importance import draw_like
 from tillsight.llm.page_text import extract_main_text, page_blocks
 from tillsight.llm.token_alignment import Fragment, Tokens, align_tokens, closed, count_links
@@ -66,6 +67,21 @@ def test_alignment_equals_a_byte_map(docs, chunk_letters):
     assert count_links(align_tokens(docs.limit(0), *paths), vocabulary=32_000).count() == 0
 
 
+def test_each_task_weighs_a_few_blocks(spark, monkeypatch):
+    """The number of tasks grows with the blocks, so that a task's memory doesn't."""
+    aligned = spark.range(400, numPartitions=2).selectExpr("id", "array(id % 7, 100 + id) as pairs", "array(1, 2) as times")
+    expected = sorted(map(tuple, count_links(aligned, vocabulary=10).collect()))
+    monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", 20)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        got = count_links(aligned, vocabulary=10)
+        assert sorted(map(tuple, got.collect())) == expected
+        assert got.rdd.getNumPartitions() >= 20      # 40 blocks
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_fragments_join_in_any_order():
     pick = random.Random(1)
     for _ in range(50):

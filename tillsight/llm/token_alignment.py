@@ -30,7 +30,8 @@ from tillsight.session import checkpointed, work_dir
 
 CHUNK_LETTERS = 50_000
 BRANCHES = 8                # fragments that one task joins in a step
-BLOCK_PAIRS = 2_000_000     # pairs of ids, one for each text that has them, in a block of texts
+BLOCK_PAIRS = 1_000_000     # pairs of ids, one for each text that has them, in a block of texts
+TASK_BLOCKS = 2             # blocks that one task weighs, about
 CALM_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -328,7 +329,8 @@ def count_links(aligned: DataFrame, vocabulary: int) -> DataFrame:
 
     Texts are stored in blocks.  A block asks once for each distinct pair, so
     what is counted and joined is far smaller than the links, and a pair that
-    every text has is no more than one row for each block.
+    every text has is no more than one row for each block.  A task holds a few
+    blocks at a time, however many there are.
     """
     kept = [c for c in aligned.columns if c not in ("pairs", "times", "n_links", "n_best", "count_sum")]
     row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
@@ -336,16 +338,17 @@ def count_links(aligned: DataFrame, vocabulary: int) -> DataFrame:
     kind = source.schema["row"].dataType.simpleString()
     spark, folder = aligned.sparkSession, work_dir(aligned.sparkSession, "token_links")
     source.mapInArrow(_blocks, f"block long, rows array<{kind}>, pairs array<long>, n_texts array<long>, sizes array<int>, at array<int>, times array<int>"
-                      ).write.option("compression", "zstd").parquet(folder)
+                      ).write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(folder)     # blocks are read one by one
     blocks = spark.read.parquet(folder)
+    tasks = 1 + blocks.count() // TASK_BLOCKS
     asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_texts")).alias("place", "pair")).select("block", "place", "pair.*")
     counts = asked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("n_texts").alias("n_texts"))
     of_one_id = Window.partitionBy(F.floor(F.col("pair") / vocabulary))      # a row for each id of B at most
     counts = counts.withColumn("best", F.col("n_texts") == F.max("n_texts").over(of_one_id))
-    known = (asked.select("block", "place", F.col("pairs").alias("pair")).join(counts, "pair")
+    known = (asked.select("block", "place", F.col("pairs").alias("pair")).join(counts, "pair").repartition(tasks, "block")
              .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "n_texts", "best"))).alias("known")))
     none = F.array().cast("array<struct<place:int,n_texts:bigint,best:boolean>>")
-    return (blocks.select("block", "rows", "sizes", "at", "times").join(known, "block", "left")
+    return (blocks.select("block", "rows", "sizes", "at", "times").repartition(tasks, "block").join(known, "block", "left")
             .select("rows", "sizes", "at", "times", F.coalesce("known", none).alias("known"))
             .mapInArrow(_weighed, f"row {kind}, n_links long, n_best long, count_sum long")
             .select("row.*", "n_links", "n_best", "count_sum"))
