@@ -72,6 +72,14 @@ def test_shards(spark, folder, texts):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_shards_take_whole_documents(spark, folder, monkeypatch):
+    taken = []
+    real = queries.shuffle_into_shards
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda table, n: taken.append(table.columns) or real(table, n))
+    queries.sharded_documents(spark, folder)
+    assert taken == [["doc_id", "text", "lang", "source", "n_chars"]]
+
+
 def test_nearest_embeddings(spark, tmp_path):
     pick = random.Random(3)
     rows = [(n, [pick.choice([-0.3, 0.0, 0.11, 0.52, 1.0]) for _ in range(6)]) for n in range(90)]

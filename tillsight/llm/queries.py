@@ -101,11 +101,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in random order in eight shards of equal row counts."""
-    sized = _documents(spark, data_dir).select(
+    return shuffle_into_shards(_documents(spark, data_dir), 8).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(sized, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.session import checkpointed
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 10_000
 
 
 def _drawn(random: np.random.Generator, good: int, bad: int, n: int) -> int:
