@@ -31,3 +31,14 @@ def test_moved_lines_leave_no_load_time_behind(spark, tmp_path):
         job.run_to_end()
     expected = duck(f"{data_root()}/odd", sql.load("stream_period_totals"))
     assert not same_rows(job.totals(), expected)
+
+
+def test_flags_equal_those_of_current_lines(spark, tmp_path):
+    """Deliveries in falling order of load time, so that older versions come last."""
+    lines = spark.read.parquet(f"{data_root()}/odd/purchases.parquet").cache()
+    middle = lines.selectExpr("percentile_approx(loaded_at, 0.5) as c").first().c
+    job = till_stream.TillStream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    for part in (lines.where(F.col("loaded_at") > F.lit(middle)), lines.where(F.col("loaded_at") <= F.lit(middle))):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        job.run_to_end()
+    assert not same_rows(job.flags(), duck(f"{data_root()}/odd", sql.load("stream_growth_anomalies")))

@@ -3,20 +3,17 @@ till lines.
 
 Design:
 
-* The stream reads till lines as files arrive.  A stateful step keyed by
-  ``purchase_id`` (``applyInPandasWithState``, state in Spark's checkpointed
-  state store) remembers the version of each purchase that currently
-  counts.  A newer version emits two change rows: the old contribution
-  withdrawn and the new one added; a copy or an older version emits
-  nothing.  Late lines simply count in the month they were sold.
-* Each micro-batch of change rows is summed per (store, category, month)
-  and load time and merged into the table of loads; the totals table rolls
-  it up.  So when a correction moves the newest line out of a group, the
-  group's last load time falls back to that of its remaining lines.  Both
-  are written as a new version numbered by the batch id.  Re-running a batch after a failure rewrites
-  the same version from the same previous one, and the stream's
-  checkpoint holds the offsets and the per-purchase state, so a restart
-  neither loses nor double counts a line.
+* The stream reads till lines as files arrive.  Each micro-batch is merged
+  into the table of current lines, which keeps the newest version of every
+  purchase: a newer version replaces the older one, a copy or an older
+  version changes nothing.  Late lines simply count in the month they were
+  sold.
+* The totals are summed from the current lines, so when a correction moves
+  the newest line out of a group, the group's last load time falls back to
+  that of its remaining lines.  All tables are written as a new version
+  numbered by the batch id.  Re-running a batch after a failure rewrites the
+  same version from the same previous one, and the stream's checkpoint holds
+  the offsets, so a restart neither loses nor double counts a line.
 * Growth flags are recomputed from the totals table after each merge.
   The totals are small (stores x categories x months), so this costs the
   same however many lines have streamed in.
@@ -24,94 +21,35 @@ Design:
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillsight import sinks
 from tillsight.functions import utc_month
 from tillsight.operators.cells import growth_rates, monthly_series, period_axis
-from tillsight.session import ship_by_value, work_dir
+from tillsight.session import work_dir
+from tillsight.sources.purchases import current_lines
 from tillsight.sources.tables import SCHEMAS, table_path
 
-STATE_SCHEMA = ("loaded_us long, store_id long, category string, period string, "
-                "quantity long, amount_cents long")
-CHANGE_SCHEMA = ("store_id long, category string, period string, d_lines long, "
-                 "d_quantity long, d_amount_cents long, loaded_us long")
-LOADS_SCHEMA = ("store_id bigint, category string, period string, loaded_us bigint, "
-                "lines bigint, quantity bigint, amount_cents bigint")
+LINES_SCHEMA = ("purchase_id bigint, loaded_at timestamp, store_id bigint, category string, "
+                "period string, quantity bigint, amount_cents bigint")
 TOTALS_SCHEMA = ("store_id bigint, category string, period string, lines bigint, "
                  "quantity bigint, amount_cents bigint, last_loaded_us bigint")
 
 
-def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Change rows for one purchase: withdraw the old version, add the new.
-
-    Only the newest row seen so far is kept while the purchase's rows are
-    read batch by batch, so a purchase delivered very many times costs
-    memory for one Arrow batch, not for all its copies."""
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            cand = pdf.loc[pdf["loaded_us"].idxmax()]
-            if newest is None or int(cand["loaded_us"]) > int(newest["loaded_us"]):
-                newest = cand
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and int(newest["loaded_us"]) <= int(old[0]):
-        return
-    out = []
-    if old is not None:
-        out.append({"store_id": old[1], "category": old[2], "period": old[3], "d_lines": -1,
-                    "d_quantity": -(old[4] or 0), "d_amount_cents": -(old[5] or 0),
-                    "loaded_us": old[0]})
-    q = None if pd.isna(newest["quantity"]) else int(newest["quantity"])
-    a = None if pd.isna(newest["amount_cents"]) else int(newest["amount_cents"])
-    cat = None if pd.isna(newest["category"]) else newest["category"]
-    period = None if pd.isna(newest["period"]) else newest["period"]
-    state.update((int(newest["loaded_us"]), int(newest["store_id"]), cat, period, q, a))
-    out.append({"store_id": int(newest["store_id"]), "category": cat, "period": period,
-                "d_lines": 1, "d_quantity": q or 0, "d_amount_cents": a or 0,
-                "loaded_us": int(newest["loaded_us"])})
-    yield pd.DataFrame(out, columns=["store_id", "category", "period", "d_lines", "d_quantity",
-                                     "d_amount_cents", "loaded_us"])
-
-
-def change_stream(lines: DataFrame) -> DataFrame:
-    """Per-purchase change rows from a stream of till line versions."""
-    slim = lines.select(
-        "purchase_id", "store_id", "category", utc_month("sold_at").alias("period"), "quantity",
-        F.round(F.col("total_amount") * 100).cast("long").alias("amount_cents"),
-        F.unix_micros("loaded_at").alias("loaded_us"))
-    return slim.groupBy("purchase_id").applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def merge_changes(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Sums per group and load time after adding one batch of change rows;
-    load times left with no line disappear."""
-    rows = changes.where(F.col("period").isNotNull()).select(
-        "store_id", "category", "period", "loaded_us", F.col("d_lines").alias("lines"),
-        F.col("d_quantity").alias("quantity"), F.col("d_amount_cents").alias("amount_cents"))
-    if previous is not None:
-        rows = previous.unionByName(rows)
-    return (rows.groupBy("store_id", "category", "period", "loaded_us")
-            .agg(*[F.sum(c).alias(c) for c in ("lines", "quantity", "amount_cents")])
-            .where(F.col("lines") > 0))
-
-
-def totals_of_loads(loads: DataFrame) -> DataFrame:
-    """Monthly totals per store and category; the last load time is that of
-    the lines that still count."""
-    return loads.groupBy("store_id", "category", "period").agg(
-        *[F.sum(c).alias(c) for c in ("lines", "quantity", "amount_cents")],
-        F.max("loaded_us").alias("last_loaded_us"))
+def counted_columns(lines: DataFrame) -> DataFrame:
+    """What the totals need of each till line."""
+    return lines.select(
+        "purchase_id", "loaded_at", "store_id", "category", utc_month("sold_at").alias("period"), "quantity",
+        F.round(F.col("total_amount") * 100).cast("long").alias("amount_cents"))
+
+
+def totals_of_lines(lines: DataFrame) -> DataFrame:
+    """Monthly totals per store and category of current lines."""
+    return lines.where(F.col("period").isNotNull()).groupBy("store_id", "category", "period").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("quantity", "amount_cents")],
+        F.unix_micros(F.max("loaded_at")).alias("last_loaded_us"))
 
 
 def growth_flags(totals: DataFrame, threshold: float = 25.0, high: float = 40.0) -> DataFrame:
@@ -132,15 +70,12 @@ def growth_flags(totals: DataFrame, threshold: float = 25.0, high: float = 40.0)
                     "growth_pct")
 
 
-ship_by_value(sys.modules[__name__])
-
-
 class TillStream:
     """A restartable streaming job over the till line files in the folder
     ``source`` whose names match ``file_glob``.
 
-    ``base`` holds the stream checkpoint, the table of ``loads`` and the two
-    output tables (``totals`` and ``flags``), each a folder of versions numbered by batch.
+    ``base`` holds the stream checkpoint, the table of current ``lines`` and the
+    two output tables (``totals`` and ``flags``), each a folder of versions numbered by batch.
     """
 
     def __init__(self, spark: SparkSession, source: str, base: str, file_glob: str = "*.parquet",
@@ -150,8 +85,8 @@ class TillStream:
         self.max_files = max_files_per_trigger
 
     @property
-    def loads_table(self) -> str:
-        return f"{self.base}/loads"
+    def lines_table(self) -> str:
+        return f"{self.base}/lines"
 
     @property
     def totals_table(self) -> str:
@@ -161,12 +96,13 @@ class TillStream:
     def flags_table(self) -> str:
         return f"{self.base}/flags"
 
-    def _batch(self, changes: DataFrame, batch_id: int) -> None:
+    def _batch(self, arrived: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        previous = sinks.read_latest(self.spark, self.loads_table, LOADS_SCHEMA, below=version)
-        sinks.write_version(merge_changes(previous, changes), self.loads_table, version)
-        loads = self.spark.read.schema(LOADS_SCHEMA).parquet(sinks.version_path(self.loads_table, version))
-        sinks.write_version(totals_of_loads(loads), self.totals_table, version)
+        previous = sinks.read_latest(self.spark, self.lines_table, LINES_SCHEMA, below=version)
+        known = arrived if previous is None else previous.unionByName(arrived)
+        sinks.write_version(current_lines(known), self.lines_table, version)
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(sinks.version_path(self.lines_table, version))
+        sinks.write_version(totals_of_lines(lines), self.totals_table, version)
         totals = self.spark.read.schema(TOTALS_SCHEMA).parquet(sinks.version_path(self.totals_table, version))
         sinks.write_version(growth_flags(totals), self.flags_table, version)
 
@@ -176,7 +112,7 @@ class TillStream:
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         lines = reader.parquet(self.source)
-        writer = (change_stream(lines).writeStream
+        writer = (counted_columns(lines).writeStream
                   .option("checkpointLocation", f"{self.base}/checkpoint")
                   .foreachBatch(self._batch))
         writer = writer.trigger(availableNow=True) if available_now else writer
