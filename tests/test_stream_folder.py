@@ -33,6 +33,16 @@ def test_moved_lines_leave_no_load_time_behind(spark, tmp_path):
     assert not same_rows(job.totals(), expected)
 
 
+def test_batches_run_without_python_workers(spark, tmp_path):
+    """A call into Python for each purchase would take longer than all else."""
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/purchases.parquet")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/in")
+    query = till_stream.TillStream(spark, f"{tmp_path}/in", f"{tmp_path}/out").start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    assert "Scan" in plan and "InPandas" not in plan and "Python" not in plan
+
+
 def test_flags_equal_those_of_current_lines(spark, tmp_path):
     """Deliveries in falling order of load time, so that older versions come last."""
     lines = spark.read.parquet(f"{data_root()}/odd/purchases.parquet").cache()
