@@ -72,6 +72,29 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_links_in_crowded_groups_are_kept(spark, monkeypatch):
+    """Made-up texts that share bands with many others but are linked with one:
+    a block is far smaller than their group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    pick = random.Random(3)
+    base, rows = [f"w{n}" for n in range(200)], []
+    for n in range(60):
+        first = [f"x{n}y{at}" if pick.random() < 0.12 else word for at, word in enumerate(base)]
+        second = [f"z{n}" if at == 100 else word for at, word in enumerate(first)]
+        rows += [(n, " ".join(first)), (1000 + n, " ".join(second))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    sets = {i: {*zip(text.split(), text.split()[1:], strict=False)} for i, text in rows}
+    component = {i: i for i in sets}
+    for i, own in sets.items():
+        for j, other in sets.items():
+            if component[i] != component[j] and 100 * len(own & other) >= 80 * len(own | other):
+                low, high = sorted((component[i], component[j]))
+                component = {k: low if c == high else c for k, c in component.items()}
+    assert len(set(component.values())) > 50
+    assert {r.id: r.component_id for r in got} == component
+
+
 def test_repeats_equal_a_plain_scan(docs, nothing):
     first: dict[tuple[str, ...], int] = {}
     expected = {}

@@ -17,8 +17,8 @@ from tillsight.session import checkpointed
 
 BANDS = 32          # at 80 % similarity a pair misses all bands once in 20 million
 ROWS = 4
-BLOCK = 250         # texts without a link that are compared with their whole group
-LEADERS = 3         # texts drawn from each band of a larger number of them
+BLOCK = 250         # texts that one task compares with as many others at a time
+LEADERS = 3         # texts drawn from each band of a group with more strays than that
 
 _SIGNATURE = "id long, n_shingles long, sum_1 long, sum_2 long, bands array<long>"
 
@@ -52,13 +52,11 @@ def _sets(width: int):
 
 
 def _links_in_block(percent: int):
-    """Links between the stray and all texts of one block, as a forest: each
-    text names one other text of its component, so their number stays below
-    the number of texts."""
+    """Links between the stray and all texts of one block that join different
+    components, as a forest: their number stays below the number of texts."""
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         stray = table.column("stray").to_numpy(zero_copy_only=False)
-        linked = table.column("linked").to_numpy(zero_copy_only=False)
         column = table.column("shingles").combine_chunks()
         column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
         offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
@@ -67,7 +65,7 @@ def _links_in_block(percent: int):
         flat = values[offsets[0]:offsets[-1]]
         order = np.argsort(flat, kind="stable")
         keys, owner = flat[order], owner[order]
-        group = np.where(linked, -1, np.arange(len(ids)))  # -1: joined through the leader already
+        group = table.column("component_id").to_numpy().copy()
         out: list[tuple[int, int]] = []
         for i in np.flatnonzero(stray):
             own = values[offsets[i]:offsets[i + 1]]
@@ -84,14 +82,8 @@ def _links_in_block(percent: int):
     return run
 
 
-def _shingles(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the texts with the given ids."""
-    return docs.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>")
-
-
-def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``leader, id, linked`` for pairs ``leader, id``, by their full sets."""
-    sets = checkpointed(_shingles(pairs.select("id").union(pairs.select("leader")), docs, width))
     led = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("leading"))
     return checkpointed(
         pairs.join(sets, "id").join(led, "leader")
@@ -99,6 +91,29 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         .select("leader", "id", (100 * F.col("common") >= percent * (F.size("shingles") + F.size("leading") - F.col("common"))).alias("linked")))
 
 
+def _links_of_strays(pairs: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between components among the texts that share a leader.
+
+    In each leader's group, texts outside the group's largest component are
+    compared with all others, ``BLOCK`` with ``BLOCK`` at a time."""
+    members = pairs.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    groups = (members.groupBy("leader", "component_id").count()
+              .groupBy("leader").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component_id")).alias("main"))
+              .filter("n > main.count")
+              .select("leader", F.col("main.component_id").alias("main"), F.ceil(F.col("n") / BLOCK).alias("parts"),
+                      F.ceil((F.col("n") - F.col("main.count")) / BLOCK).alias("stray_parts")))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    members = members.join(groups, "leader").withColumn("stray", F.col("component_id") != F.col("main"))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    columns = ["leader", "id", "component_id", "stray", "part", "stray_part"]
+    # where one block holds the whole group, its strays needn't come twice
+    others = (members.filter("not stray or parts > 1").withColumn("stray", F.lit(False))
+              .withColumn("part", own("parts")).withColumn("stray_part", numbers("stray_parts")))
+    strays = members.filter("stray").withColumn("stray_part", own("stray_parts")).withColumn("part", numbers("parts"))
+    return (others.select(*columns).unionByName(strays.select(*columns)).join(sets, "id")
+            .groupBy("leader", "part", "stray_part").applyInArrow(_links_in_block(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles, ignoring the
@@ -111,18 +126,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     1. Each text gets a fast similarity sketch, cut into bands.  Texts with
        equal shingle sets become one text, so copies cost nothing further.
     2. Texts that share a band are compared, on their full sets, with the
-       lowest id of that band.
-    3. Where more than ``BLOCK`` texts aren't linked to such a leader, they are
-       compared with ``LEADERS`` texts drawn from each of their bands.
-    4. Up to ``BLOCK`` texts that are still linked with nothing are compared
-       with all that share their leader, in blocks of bounded size; only links
-       that join texts come out.
-
-    So work grows with a group's size, not its square, and no link is lost
-    unless over ``BLOCK`` similar texts of a group are linked with none of those
-    drawn.  Two texts of 80 % similarity share 13 bands on average, so a text that is linked
-    with a tenth of its group then stays alone once in 60 times, and one linked with a
-    quarter once in 75,000.
+       lowest id of that band, their leader.
+    3. Where more than ``BLOCK`` texts aren't linked to a leader, they are also
+       compared with ``LEADERS`` texts drawn from each of their bands, which
+       puts most of those that have links into few components.
+    4. In each leader's group, all texts outside its largest component are
+       compared with all others, in blocks of bounded size; only links that
+       join components come out.
+
+    So no link between texts that share a band is lost, whatever the size of a
+    group.  Work grows with a group's size times the number of texts that stay
+    outside its largest component.
 
     Null or empty texts are linked with nothing.  A text of fewer words than
     ``width`` is one shingle.  Rows without an id are kept and name no
@@ -140,7 +154,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
     pairs = checkpointed(banded.join(leaders, "band").filter("id != leader").select("leader", "id").distinct())
 
-    compared = _compared(pairs, docs, width, percent)
+    paired = pairs.select("id").union(pairs.select("leader")).distinct()
+    sets = checkpointed(docs.join(paired, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
+    compared = _compared(pairs, sets, percent)
 
     crowded = compared.groupBy("leader").agg(F.count_if(~F.col("linked")).alias("n_stray")).filter(F.col("n_stray") > BLOCK)
     open_ = compared.filter(~F.col("linked")).join(crowded, "leader", "left_semi").select("id").distinct()
@@ -148,21 +164,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     others = banded.join(banded.join(open_, "id", "left_semi").select("band").distinct(), "band", "left_semi").groupBy("band").agg(drawn.alias("drawn"))
     offered = (banded.join(open_, "id", "left_semi").join(others, "band").select("id", F.explode("drawn").alias("leader"))
                .filter("id != leader").distinct())
-    further = _compared(offered, docs, width, percent).filter("linked")
-    joined_now = further.select("id").distinct().withColumn("joined", F.lit(True))
-
-    members = compared.join(joined_now, "id", "left").withColumn("stray", ~F.col("linked") & F.col("joined").isNull())
-    few = (members.groupBy("leader").agg(F.count("*").alias("n"), F.count_if("stray").alias("n_stray"))
-           .filter(f"n > 1 and n_stray between 1 and {BLOCK}").select("leader", F.ceil(F.col("n") / BLOCK).alias("parts")))
-    members = members.join(few, "leader").select("leader", "id", "linked", "stray", "parts", (F.abs(F.hash("id")) % F.col("parts")).alias("part"))
-    passive = members.filter("not stray or parts > 1").withColumn("stray", F.lit(False))
-    strays = members.filter("stray").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    blocks = passive.unionByName(strays).drop("parts")
-    found = (blocks.join(_shingles(blocks.select("id"), docs, width), "id")
-             .groupBy("leader", "part").applyInArrow(_links_in_block(percent), "a long, b long"))
-
-    links = compared.filter("linked").unionByName(further).select(F.col("leader").alias("a"), F.col("id").alias("b")).unionByName(found)
-    components = connected_components(links)
+    links = compared if crowded.isEmpty() else compared.unionByName(_compared(offered, sets, percent))
+
+    first = connected_components(links.filter("linked").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    found = _links_of_strays(pairs, first, sets, percent)
+    components = connected_components(first.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(found))
     joined = (signed.drop("bands").join(texts, same, "left")
               .join(components.select(F.col("id").alias("first_id"), "component_id"), "first_id", "left"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "first_id", "id"))
