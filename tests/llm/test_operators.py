@@ -80,8 +80,8 @@ def test_links_in_crowded_groups_are_kept(spark, monkeypatch):
     pick = random.Random(3)
     base, rows = [f"w{n}" for n in range(200)], []
     for n in range(60):
-        first = [f"x{n}y{at}" if pick.random() < 0.12 else word for at, word in enumerate(base)]
-        second = [f"z{n}" if at == 100 else word for at, word in enumerate(first)]
+        changed = pick.sample(range(200), 10)      # the pair differs from the base at the same places
+        first, second = ([f"{kind}{n}y{at}" if at in changed else word for at, word in enumerate(base)] for kind in "xz")
         rows += [(n, " ".join(first)), (1000 + n, " ".join(second))]
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
     sets = {i: {*zip(text.split(), text.split()[1:], strict=False)} for i, text in rows}
@@ -95,6 +95,16 @@ def test_links_in_crowded_groups_are_kept(spark, monkeypatch):
     assert {r.id: r.component_id for r in got} == component
 
 
+def test_strays_of_any_number_are_compared(spark, monkeypatch):
+    """Forty texts share a leader that none is linked to; each is linked with one other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    pairs = spark.range(2, 42).selectExpr("0L as leader", "id")
+    sets = spark.range(42).selectExpr("id", "concat(transform(sequence(0, 9), x -> 1000 * floor(id / 2) + x), array(-id - 1)) as shingles")
+    alone = spark.createDataFrame([], "id long, component_id long")
+    got = near_duplicates._links_of_strays(pairs, alone, sets, 80).collect()
+    assert {(min(r), max(r)) for r in got} == {(n, n + 1) for n in range(2, 42, 2)}
+
+
 def test_repeats_equal_a_plain_scan(docs, nothing):
     first: dict[tuple[str, ...], int] = {}
     expected = {}
