@@ -105,6 +105,15 @@ def test_strays_of_any_number_are_compared(spark, monkeypatch):
     assert {(min(r), max(r)) for r in got} == {(n, n + 1) for n in range(2, 42, 2)}
 
 
+def test_groups_that_fit_a_task_are_settled_there(spark, monkeypatch):
+    """Made-up edits of one text, some of them linked with nothing: no second comparison over all tasks."""
+    monkeypatch.setattr(near_duplicates, "_links_of_strays", None)
+    edited = lambda n, changes: " ".join(f"new{n}x{at}" if at < changes else f"w{at}" for at in range(100))
+    rows = [(n, edited(n, (0, 5, 30 + n)[n % 3])) for n in range(30)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert {r.id: r.component_id for r in got} == {n: 0 if n % 3 < 2 else n for n in range(30)}
+
+
 def test_repeats_equal_a_plain_scan(docs, nothing):
     first: dict[tuple[str, ...], int] = {}
     expected = {}
