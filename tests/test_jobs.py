@@ -61,6 +61,24 @@ def test_run_cells_match_brute_force(spark, folder):
     assert got_k == want_k
 
 
+def test_requests_of_other_stores_split_no_cells(spark):
+    # Made-up lines: one an hour for ten days in store 1, the 100th corrected at the end.
+    lines = spark.range(240).selectExpr(
+        "id as purchase_id", "1L as store_id", "'Toys' as category", "1L as quantity", "2.5D as total_amount",
+        "timestamp_seconds(1704067200 + id * 3600) as sold_at", "timestamp_seconds(1704067200 + id * 3600) as loaded_at")
+    corrected = lines.where("purchase_id = 100").selectExpr(
+        "purchase_id", "store_id", "category", "quantity", "10D as total_amount", "sold_at",
+        "timestamp_seconds(1704067200 + 239 * 3600) as loaded_at")
+    lines = lines.unionByName(corrected)
+    own = spark.sql("select * from values (1L, 1L, 120), (2L, 1L, 239) as t(run_id, store_id, h)")
+    others = spark.range(200).selectExpr("id + 10 as run_id", "id + 2 as store_id", "int(id) as h")
+    runs = own.unionByName(others).selectExpr("run_id", "store_id", "timestamp_seconds(1704067200 + h * 3600) as requested_at")
+    changes = run_analysis.epoch_changes(lines, runs)
+    assert changes.count() == 2
+    got = {r.run_id: (r.n_lines, float(r.amt_sum)) for r in run_analysis.cells_of_runs(changes, runs).collect()}
+    assert got == {1: (121, 302.5), 2: (240, 607.5)}
+
+
 def test_current_lines_keep_latest(spark):
     rows = [(1, 10, 1, 5.0, "2024-01-01 10:00:00"), (1, 10, 1, 5.0, "2024-01-01 10:00:00"),
             (1, 10, 2, 9.0, "2024-01-02 10:00:00"), (2, 11, 3, 1.0, "2024-01-01 09:00:00")]

@@ -8,15 +8,15 @@ sales cells as of its request time from one pass over the line versions:
 1. Each distinct version of a purchase is current from its ``loaded_at``
    until the next version's ``loaded_at``; it becomes an *add* event and,
    if replaced, a *withdraw* event.
-2. The distinct request times of all runs cut time into epochs.  Each
-   event is assigned the first epoch it is visible in, using a calendar
-   table (one row per hour of the span, so its size is bounded by the time
-   span, not by the data) that carries the hour's cuts and the next later
-   cut.
-3. Events are summed per (segment, category, month, epoch).  A run's cells
-   are the running sums of those deltas up to its own epoch, taken with a
-   window per (segment, category, month) whose rows are bounded by the
-   number of epochs, however many lines a hot store or month holds.
+2. The request times of a segment's runs cut time into that segment's
+   epochs, numbered from 1.  Each event is assigned the first epoch it is
+   visible in, using a calendar table (one row per segment and day, so its
+   size is bounded by the time span, not by the data) that carries the
+   day's cuts and the next later cut.
+3. Events are summed per (segment, category, month, epoch).  A cell's
+   running sum holds from its epoch until the cell next changes, so each
+   sum is given to the runs of those epochs: only cells that a run really
+   has are ever made.
 
 Segments are the store of a store run, or the whole chain for a run
 without a store.  The run's cells then feed the same models as the store
@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight import sinks
-from tillsight.functions import document_file_name, fixed, utc_month
+from tillsight.functions import MICROS_PER_DAY, document_file_name, fixed, money, utc_month
 from tillsight.operators import cells as C
 from tillsight.operators import documents as D
 from tillsight.operators import models as M
 from tillsight.operators import news as N
 from tillsight.operators import replies as R
-from tillsight.plans.store_reports import chart_datasets_from_cells, decision_support_from_cells, run_summary_from_cells
-from tillsight.plans.text_jobs import alert_html, run_predictions
+from tillsight.plans.store_reports import chart_datasets_from_sums, decision_support_from_cells, run_summary_from_cells
+from tillsight.plans.text_jobs import alert_html, predictions_of_runs
 from tillsight.session import checkpointed, work_dir
 from tillsight.sources.purchases import versions_with_validity
 from tillsight.sources.tables import Tables
@@ -46,96 +46,90 @@ CHAIN = -1
 MOMENTS = ["n_lines", "amt_n", "amt_sum", "amt_sq", "qty_n", "qty_sum", "qty_sq"]
 
 
-HOUR_US = 3_600_000_000
+def numbered_cuts(runs: DataFrame) -> DataFrame:
+    """Request times per segment, numbered from 1 in time order, with the
+    segment's number of cuts: ``(seg, cut, epoch, n_epochs)``."""
+    cuts = runs.select(F.coalesce("store_id", F.lit(CHAIN)).alias("seg"),
+                       F.unix_micros("requested_at").alias("cut")).distinct()
+    segment = Window.partitionBy("seg")
+    return cuts.select("seg", "cut", F.row_number().over(segment.orderBy("cut")).alias("epoch"),
+                       F.count(F.lit(1)).over(segment).cast("int").alias("n_epochs"))
 
 
-def cut_calendar(runs: DataFrame, purchases: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
-    """Time buckets of the span with the request times that fall in them.
+def cut_calendar(cuts: DataFrame, purchases: DataFrame, bucket_us: int = MICROS_PER_DAY) -> DataFrame:
+    """Time buckets of each segment with the cuts that fall in them.
 
-    One row per bucket (an hour by default) from the first load to the last
-    request: the bucket's cut times in order, and the first cut of any later
-    bucket.  Cuts are identified by their own time in microseconds, so no
-    global numbering is needed; the only global window runs over buckets,
-    whose number is fixed by the time span, not by the data.
-    """
-    cuts = runs.select(F.unix_micros("requested_at").alias("cut")).distinct()
-    bucket = F.floor(F.col("cut") / F.lit(bucket_us))
-    per_bucket = cuts.groupBy(bucket.alias("bucket")).agg(
-        F.array_sort(F.collect_list("cut")).alias("cuts"), F.min("cut").alias("first_cut"))
-    lo = purchases.agg(F.floor(F.min(F.unix_micros("loaded_at")) / F.lit(bucket_us)).alias("lo"),
-                       F.floor(F.max(F.unix_micros("loaded_at")) / F.lit(bucket_us)).alias("hi"))
-    span = lo.crossJoin(per_bucket.agg(F.max("bucket").alias("last")))
-    buckets = span.select(F.explode(F.sequence(
-        F.least(F.col("lo"), F.col("last")), F.greatest(F.col("hi"), F.col("last")))).alias("bucket"))
-    later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (buckets.join(per_bucket, "bucket", "left")
-            .select("bucket", "cuts", F.min("first_cut").over(later).alias("next_cut")))
+    One row per segment and bucket (a day by default) from the first load to
+    the segment's last request: the bucket's cuts in order, and the first
+    epoch of any later bucket."""
+    per_bucket = cuts.groupBy("seg", F.floor(F.col("cut") / F.lit(bucket_us)).alias("bucket")).agg(
+        F.array_sort(F.collect_list(F.struct("cut", "epoch"))).alias("cuts"), F.min("epoch").alias("first_epoch"))
+    first = purchases.agg(F.floor(F.min(F.unix_micros("loaded_at")) / F.lit(bucket_us)).alias("lo"))
+    last = cuts.groupBy("seg").agg(F.floor(F.max("cut") / F.lit(bucket_us)).alias("hi"),
+                                   F.first("n_epochs").alias("n_epochs"))
+    buckets = last.crossJoin(first).where("lo <= hi").select(
+        "seg", "n_epochs", F.explode(F.sequence("lo", "hi")).alias("bucket"))
+    later = Window.partitionBy("seg").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (buckets.join(per_bucket, ["seg", "bucket"], "left")
+            .select("seg", "bucket", "n_epochs", "cuts", F.min("first_epoch").over(later).alias("next_epoch")))
 
 
 def epoch_of(t_us: F.Column) -> F.Column:
-    """The first cut at or after ``t_us``: in the event's own bucket if one
-    is late enough, else the first cut of a later bucket (null if none)."""
-    same = F.filter(F.col("cuts"), lambda c: c >= t_us)
-    return F.coalesce(F.try_element_at(same, F.lit(1)), F.col("next_cut"))
+    """The epoch of the first cut at or after ``t_us``: in the event's own
+    bucket if one is late enough, else in a later bucket (null if none)."""
+    same = F.filter(F.col("cuts"), lambda c: c["cut"] >= t_us)
+    return F.coalesce(F.try_element_at(same, F.lit(1))["epoch"], F.col("next_epoch"))
 
 
-def run_cells(purchases: DataFrame, runs: DataFrame, checkpoint: bool = True,
-              dims: tuple[str, ...] = ("category",)) -> DataFrame:
-    """Sales cells ``(run_id, *dims, period, moments)`` of every run, over
-    the lines loaded by its request time (its store's, or all for a chain
-    run).
-
-    The epoch deltas feed the store and chain branches; with ``checkpoint``
-    they are saved to the checkpoint folder once, so the fact table is read
-    and shuffled a single time."""
+def epoch_changes(purchases: DataFrame, runs: DataFrame, dims: tuple[str, ...] = ("category",)) -> DataFrame:
+    """What each epoch adds to the cells of its segment:
+    ``(seg, *dims, period, epoch, n_epochs, moments)``."""
     versions = versions_with_validity(
         purchases, ["store_id", *dims, "quantity", "total_amount", "sold_at"])
     events = versions.select(
-        "store_id", *dims, utc_month("sold_at").alias("period"), "quantity", "total_amount",
+        "store_id", *dims, utc_month("sold_at").alias("period"), "quantity",
+        money("total_amount").alias("total_amount"),
         F.explode(F.array(
-            F.struct(F.col("loaded_at").alias("t"), F.lit(1).alias("sign")),
-            F.struct(F.col("valid_until").alias("t"), F.lit(-1).alias("sign")))).alias("e")
+            F.struct(F.unix_micros("loaded_at").alias("t"), F.lit(1).alias("sign")),
+            F.struct(F.unix_micros("valid_until").alias("t"), F.lit(-1).alias("sign")))).alias("e")
     ).where(F.col("e.t").isNotNull())
-    cal = cut_calendar(runs, purchases)
-    t_us = F.unix_micros(F.col("e.t"))
+    # A line counts for its store's runs and for those of the whole chain.
+    events = events.select(
+        F.explode(F.array("store_id", F.lit(CHAIN).cast("bigint"))).alias("seg"), *dims, "period", "quantity",
+        "total_amount", F.col("e.sign").alias("sign"), F.col("e.t").alias("t"),
+        F.floor(F.col("e.t") / F.lit(MICROS_PER_DAY)).alias("bucket"))
     # Adaptive execution broadcasts the calendar when its measured size is
     # small and joins it by shuffle otherwise.
-    dated = events.withColumn("bucket", F.floor(t_us / F.lit(HOUR_US))).join(cal, "bucket")
-    epoch = epoch_of(t_us)
-    sign = F.col("e.sign")
-    staged = dated.select("store_id", *dims, "period", "quantity", "total_amount",
-                          sign.alias("sign"), epoch.alias("k")).where(F.col("k").isNotNull())
-    deltas = staged.groupBy("store_id", *dims, "period", "k").agg(
-        *C.cell_moments(sign=F.col("sign")))
-    if checkpoint:
-        deltas = checkpointed(deltas)
-
-    run_idx = runs.select("run_id", F.coalesce(F.col("store_id"), F.lit(CHAIN)).alias("seg"),
-                          F.unix_micros("requested_at").alias("k"))
-    store_d = deltas.withColumnRenamed("store_id", "seg")
-    chain_d = deltas.groupBy(F.lit(CHAIN).alias("seg"), *dims, "period", "k") \
-        .agg(*[F.sum(m).alias(m) for m in MOMENTS])
-    has_chain = run_idx.where(F.col("seg") == CHAIN).select("seg").distinct()
-    all_d = store_d.unionByName(chain_d.join(has_chain, "seg", "left_semi"))
-
-    keys = ["seg", *dims, "period"]
-    grid = (all_d.select(*keys).distinct().join(run_idx, "seg")
-            .select(*keys, "k", "run_id", *[F.lit(None).cast("decimal(38,4)").alias(m) for m in MOMENTS],
-                    F.lit(1).alias("_q")))
-    rows = all_d.select(*keys, "k", F.lit(None).cast("bigint").alias("run_id"),
-                        *[F.col(m).cast("decimal(38,4)").alias(m) for m in MOMENTS],
-                        F.lit(0).alias("_q")).unionByName(grid)
-    w = (Window.partitionBy(*keys).orderBy("k", "_q")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = rows.select(*keys, "run_id", "_q", *[F.sum(m).over(w).alias(m) for m in MOMENTS])
-    out = summed.where((F.col("_q") == 1) & (F.col("n_lines") > 0))
-    return out.select(
-        "run_id", *dims, "period",
-        F.col("n_lines").cast("bigint").alias("n_lines"), F.col("amt_n").cast("bigint").alias("amt_n"),
-        F.col("amt_sum").cast("decimal(30,2)").alias("amt_sum"), F.col("amt_sq").alias("amt_sq"),
-        F.col("qty_n").cast("bigint").alias("qty_n"),
-        F.col("qty_sum").cast("decimal(38,0)").alias("qty_sum"),
-        F.col("qty_sq").cast("decimal(38,0)").alias("qty_sq"))
+    dated = events.join(cut_calendar(numbered_cuts(runs), purchases), ["seg", "bucket"])
+    return (dated.withColumn("epoch", epoch_of(F.col("t"))).where(F.col("epoch").isNotNull())
+            .groupBy("seg", *dims, "period", "epoch", "n_epochs").agg(*C.cell_moments(sign=F.col("sign"))))
+
+
+def cells_of_runs(changes: DataFrame, runs: DataFrame, keys: tuple[str, ...] = ("category", "period")) -> DataFrame:
+    """Sales cells ``(run_id, *keys, moments)`` of every run from the changes
+    of its segment's epochs, with the cells of a run stored side by side."""
+    deltas = C.rollup(changes, ["seg", *keys, "epoch", "n_epochs"])
+    in_time = Window.partitionBy("seg", *keys).orderBy("epoch")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("epoch").over(in_time) - 1, F.col("n_epochs"))
+    summed = deltas.select("seg", *keys, "epoch", until.alias("until"),
+                           *[F.sum(m).over(so_far).alias(m) for m in MOMENTS]).where(F.col("n_lines") > 0)
+    held = summed.withColumn("epoch", F.explode(F.sequence("epoch", "until")))
+    asked = runs.select("run_id", F.coalesce("store_id", F.lit(CHAIN)).alias("seg"),
+                        F.unix_micros("requested_at").alias("cut"))
+    asked = asked.join(numbered_cuts(runs), ["seg", "cut"]).select("run_id", "seg", "epoch")
+    # The held cells are the long side, whatever their size before the epochs
+    # were listed; the shuffle also puts all cells of a run into one partition.
+    return held.join(asked.hint("shuffle_hash"), ["seg", "epoch"]).select(
+        "run_id", *keys, "n_lines", "amt_n", F.col("amt_sum").cast("decimal(30,2)").alias("amt_sum"), "amt_sq",
+        "qty_n", "qty_sum", "qty_sq")
+
+
+def run_cells(purchases: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sales cells ``(run_id, category, period, moments)`` of every run, over
+    the lines loaded by its request time (its store's, or all for a chain
+    run)."""
+    return cells_of_runs(epoch_changes(purchases, runs), runs)
 
 
 def _run_articles(feeds: DataFrame) -> DataFrame:
@@ -154,20 +148,29 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = Tables(spark, data_dir)
     runs = t.analysis_runs
     base = out_dir or work_dir(spark, "full_analysis_run")
-    by_mode = sinks.materialize(run_cells(t.purchases, runs, dims=("category", "payment_mode")), f"{base}/run_cells_by_mode")
-    cells = sinks.materialize(C.rollup(by_mode, ["run_id", "category", "period"]), f"{base}/run_cells")
-    charts = chart_datasets_from_cells(by_mode.withColumnRenamed("run_id", "store_id")).withColumnRenamed("store_id", "run_id")
-    sinks.write_table(charts, f"{base}/charts")
-    sinks.write_table(decision_support_from_cells(cells, RUN), f"{base}/models")
-    summary = run_summary_from_cells(cells, RUN)
+    changes = sinks.materialize(epoch_changes(t.purchases, runs, ("category", "payment_mode")), f"{base}/epoch_changes")
+    cells = sinks.materialize(cells_of_runs(changes, runs), f"{base}/run_cells")
+    modes = sinks.materialize(cells_of_runs(changes, runs, ("payment_mode", "period")), f"{base}/run_modes")
+    pairs = sinks.materialize(cells_of_runs(changes, runs, ("category", "payment_mode")), f"{base}/run_pairs")
+    # Every model starts from these three; none goes back to the months' cells for what they hold.
+    totals = sinks.materialize(C.rollup(cells, ["run_id", "category"]), f"{base}/run_totals")
+    months = sinks.materialize(C.monthly_sums(cells, RUN), f"{base}/run_months")
+    growth = sinks.materialize(C.growth_rates(months.withColumnRenamed("amt_value", "value"), RUN), f"{base}/run_growth")
+    charts = chart_datasets_from_sums(*[d.withColumnRenamed("run_id", "store_id")
+                                        for d in (cells, modes, pairs, totals, months, growth)])
+    sinks.write_table(charts.withColumnRenamed("store_id", "run_id"), f"{base}/charts")
+    sinks.write_table(decision_support_from_cells(cells, RUN, totals, growth), f"{base}/models")
+    summary = run_summary_from_cells(totals, RUN, growth)
     # Predictions and article counts feed both the reports and the summary.
-    preds = checkpointed(run_predictions(t.model_replies))
-    articles = checkpointed(_run_articles(t.news_feeds))
     latest = R.latest_replies(t.model_replies, "prediction")
-    alerts = R.supplier_alerts(R.parse_predictions(latest))
+    read = sinks.materialize(R.read_predictions(latest), f"{base}/predictions")
+    parsed = R.prediction_rows(read)
+    preds = predictions_of_runs(parsed)
+    articles = checkpointed(_run_articles(t.news_feeds))
+    alerts = R.supplier_alerts(parsed)
     n_alerts = alerts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_alerts"))
 
-    reports = sinks.materialize(manager_reports(spark, t, cells, title, preds, articles),
+    reports = sinks.materialize(manager_reports(spark, t, totals, title, read, articles, growth),
                                 f"{base}/report_content")
     report_docs = reports.select("run_id", "requested_at", "subject", "body")
     sinks.write_documents(D.latest_documents(report_docs, ["requested_at", "run_id"],
@@ -199,15 +202,20 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 # --------------------------------------------------------------- reports
 
 def manager_reports(spark: SparkSession, t: Tables, cells: DataFrame,
-                    title: str = "Sales Report", preds: DataFrame | None = None,
-                    articles: DataFrame | None = None) -> DataFrame:
-    """Content of each run's manager report, with its HTML body."""
+                    title: str = "Sales Report", read: DataFrame | None = None,
+                    articles: DataFrame | None = None, growth: DataFrame | None = None) -> DataFrame:
+    """Content of each run's manager report, with its HTML body.  ``read``
+    are the runs' latest predictions; with ``growth``, ``cells`` may be totals
+    without months."""
     runs = t.analysis_runs
-    preds = preds if preds is not None else run_predictions(t.model_replies)
-    lists = R.prediction_lists(t.model_replies)
+    if read is None:
+        read = R.read_predictions(R.latest_replies(t.model_replies, "prediction"))
+    preds = predictions_of_runs(R.prediction_rows(read))
+    lists = R.prediction_lists(read)
     kpi = M.kpi_totals(cells, RUN)
     hhi = M.concentration_hhi(cells, RUN).select("run_id", "n_categories")
-    growth = C.growth_rates(C.monthly_series(cells, RUN, overall_when_no_category=False), RUN)
+    if growth is None:
+        growth = C.growth_rates(C.monthly_series(cells, RUN, overall_when_no_category=False), RUN)
     feed = M.anomaly_feed(M.growth_anomalies(growth, RUN), M.variance_anomalies(cells, RUN), RUN)
     first5 = (feed.where(F.col("seq") <= 5).groupBy("run_id")
               .agg(F.array_sort(F.collect_list(F.struct("seq", "message"))).alias("_a")))
